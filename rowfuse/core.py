@@ -95,6 +95,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def qcol(name: str) -> Column:
+    """Column by exact name, safe for names holding dots, spaces or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -112,7 +117,7 @@ def seeded_uniform(seed: int, purpose: str, *cols: Column | str) -> Column:
 
 def is_finite(c: Column | str) -> Column:
     """True when a numeric value is neither null, NaN nor +/-infinity."""
-    c = F.col(c) if isinstance(c, str) else c
+    c = qcol(c) if isinstance(c, str) else c
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 

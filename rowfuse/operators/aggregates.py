@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..core import all_finite, seeded_uniform
+from ..core import all_finite, qcol, seeded_uniform
 from .moments import moments_of
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
@@ -33,15 +33,15 @@ def collapse_panel(
         f.name for f in df.schema.fields
         if f.name not in skip and isinstance(f.dataType, _NUMERIC)
     ]
-    row_id = [F.col(c) for c in df.columns]
+    row_id = [qcol(c) for c in df.columns]
     aggs: list[Column] = []
     for c in numeric:
-        x = F.col(c).cast("double")
+        x = qcol(c).cast("double")
         aggs.append(F.avg(F.when(~F.isnan(x), x)).alias(c))
     for c in categorical:
-        draw = F.when(F.col(c).isNotNull(), seeded_uniform(seed, f"pick:{c}", *row_id))
-        aggs.append(F.min_by(F.col(c), draw).alias(c))
-    return df.groupBy(key).agg(*aggs).select(key, *numeric, *categorical)
+        draw = F.when(qcol(c).isNotNull(), seeded_uniform(seed, f"pick:{c}", *row_id))
+        aggs.append(F.min_by(qcol(c), draw).alias(c))
+    return df.groupBy(qcol(key)).agg(*aggs).select(*[qcol(c) for c in [key, *numeric, *categorical]])
 
 
 def check_unique_key(df: DataFrame, keys: list[str]) -> DataFrame:

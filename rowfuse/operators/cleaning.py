@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..core import qcol
 from ..functions.scalar import positive
 
 _FLOATS = (T.DoubleType, T.FloatType)
@@ -19,7 +20,7 @@ def complete_and_finite(df: DataFrame) -> Column:
     """Every column non-null and every floating column neither NaN nor infinite."""
     cond = F.lit(True)
     for f in df.schema.fields:
-        c = F.col(f.name)
+        c = qcol(f.name)
         cond = cond & c.isNotNull()
         if isinstance(f.dataType, _FLOATS):
             cond = cond & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
@@ -39,7 +40,7 @@ def drop_blank_rows(df: DataFrame) -> DataFrame:
     """
     cond = F.lit(True)
     for f in df.schema.fields:
-        c = F.col(f.name)
+        c = qcol(f.name)
         cond = cond & c.isNotNull()
         if isinstance(f.dataType, T.StringType):
             cond = cond & (c != F.lit(""))

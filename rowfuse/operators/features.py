@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..core import all_finite, seeded_hash
+from ..core import all_finite, qcol, seeded_hash
 from ..functions.vectors import pack_floats
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -31,11 +31,11 @@ class Standardizer:
         scaled = []
         for c, m, s, const in zip(self.columns, self.means, self.stds, self.constant):
             if const or s is None or s == 0.0:
-                expr = F.when(F.col(c).isNotNull(), F.lit(0.0))
+                expr = F.when(qcol(c).isNotNull(), F.lit(0.0))
             else:
-                expr = (F.col(c).cast("double") - F.lit(m)) / F.lit(s)
+                expr = (qcol(c).cast("double") - F.lit(m)) / F.lit(s)
             scaled.append(expr.alias(c))
-        rest = [F.col(c) for c in df.columns if c not in self.columns]
+        rest = [qcol(c) for c in df.columns if c not in self.columns]
         return df.select(*scaled, *rest)
 
 
@@ -44,7 +44,7 @@ def fit_standardizer(df: DataFrame, columns: list[str], exclude: list[str] | Non
     cols = [c for c in columns if c not in set(exclude or [])]
     aggs = []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
+        x = qcol(c).cast("double")
         aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"),
                  F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     row = df.agg(*aggs).collect()[0] if cols else None
@@ -103,12 +103,12 @@ class DummyEncoding:
         """Drop the encoded columns and append 0.0/1.0 dummies; null gives all zeros."""
         dummies = []
         for c, lvs, num in zip(self.columns, self.levels, self.numeric):
-            src = F.col(c).cast("string") if num else F.col(c)
+            src = qcol(c).cast("string") if num else qcol(c)
             for lv in lvs[1:]:
                 dummies.append(
                     F.coalesce((src == F.lit(lv)).cast("double"), F.lit(0.0)).alias(f"{c}_{lv}")
                 )
-        rest = [F.col(c) for c in df.columns if c not in self.columns]
+        rest = [qcol(c) for c in df.columns if c not in self.columns]
         return df.select(*rest, *dummies)
 
 
@@ -128,7 +128,7 @@ def fit_dummy_encoding(
     numeric = [isinstance(types[c], _NUMERIC) for c in columns]
     entries = []
     for idx, (c, num) in enumerate(zip(columns, numeric)):
-        val = F.col(c)
+        val = qcol(c)
         entries.append(
             F.struct(
                 F.lit(idx).alias("k"),

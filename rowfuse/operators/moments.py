@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..core import ship_package
+from ..core import qcol, ship_package
 
 
 @dataclass
@@ -103,20 +103,22 @@ def moments(df: DataFrame, columns: list[str], group: str | None = None) -> dict
     """
     ship_package(df.sparkSession)
     p = len(columns)
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in columns],
+    data = df.select(*[qcol(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)],
                      *([F.col(group).cast("string").alias("_g")] if group else []))
     stats = data.agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
+        *[F.avg(f"c{i}").alias(f"m{i}") for i in range(p)],
     ).collect()[0]
     if stats["n"] == 0:
         return {}
     shift = np.array([stats[f"m{i}"] for i in range(p)], dtype=np.float64)
-    cells = data.mapInArrow(_cross_kernel(shift, columns, "_g" if group else None), _CELL_SCHEMA)
+    cells = data.mapInArrow(
+        _cross_kernel(shift, [f"c{i}" for i in range(p)], "_g" if group else None), _CELL_SCHEMA
+    )
     summed = cells.groupBy("g", "cell").agg(F.sum("value").alias("value")).collect()
     ranges = data.groupBy(*(["_g"] if group else [])).agg(
-        *[F.min(c).alias(f"lo{i}") for i, c in enumerate(columns)],
-        *[F.max(c).alias(f"hi{i}") for i, c in enumerate(columns)],
+        *[F.min(f"c{i}").alias(f"lo{i}") for i in range(p)],
+        *[F.max(f"c{i}").alias(f"hi{i}") for i in range(p)],
     ).collect()
     vec: dict[str, np.ndarray] = {}
     for r in summed:

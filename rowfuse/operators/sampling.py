@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..core import ceil_div, join_small, seeded_hash, seeded_uniform, with_ordinal
+from ..core import ceil_div, join_small, qcol, seeded_hash, seeded_uniform, with_ordinal
 
 
 def resample_to_size(
@@ -50,13 +50,13 @@ def sample_one_per_group(df: DataFrame, key: str, seed: int = 42) -> DataFrame:
     by ``key``.
     """
     cols = df.columns
-    counted = df.filter(F.col(key).isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    u = seeded_uniform(seed, "one-per-group", *[F.col(c) for c in cols])
+    counted = df.filter(qcol(key).isNotNull()).groupBy(*[qcol(c) for c in cols]).agg(F.count(F.lit(1)).alias("_c"))
+    u = seeded_uniform(seed, "one-per-group", *[qcol(c) for c in cols])
     race = -F.log(u) / F.col("_c")
-    picked = counted.groupBy(key).agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), race).alias("_row")
+    picked = counted.groupBy(qcol(key)).agg(
+        F.min_by(F.struct(*[qcol(c) for c in cols]), race).alias("_row")
     )
-    return picked.select("_row.*").orderBy(key)
+    return picked.select("_row.*").orderBy(qcol(key))
 
 
 def holdout_split(units: DataFrame, unit: str, valid_share: float = 0.25, seed: int = 42) -> DataFrame:

@@ -12,13 +12,14 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..core import qcol, ship_package
 from .distributions import f_sf, t_quantile, t_two_sided_p
 from .moments import Moments, moments_of
 
@@ -171,34 +172,120 @@ def probit(df: DataFrame, features: list[str], label: str, max_iter: int = 100)
     return df.sparkSession.createDataFrame(rows, PROBIT_SCHEMA)
 
 
+_GLM_SCHEMA = T.StructType(
+    [T.StructField("cell", T.IntegerType()), T.StructField("value", T.DoubleType())]
+)
+
+
+def _logistic_kernel(w: np.ndarray, features: list[str], label: str, with_const: bool):
+    def run(batches):
+        acc = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            cols = [batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in features]
+            x = np.column_stack(([np.ones(batch.num_rows)] if with_const else []) + cols)
+            y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.float64)
+            z = x @ w
+            p = 1.0 / (1.0 + np.exp(-z))
+            loss = np.sum(np.maximum(z, 0) - z * y + np.log1p(np.exp(-np.abs(z))))
+            g = x.T @ (p - y)
+            h = (x * (p * (1 - p))[:, None]).T @ x
+            part = np.concatenate([[loss], g, h.ravel()])
+            acc = part if acc is None else acc + part
+        if acc is not None:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(acc), dtype=np.int32)), pa.array(acc)], names=["cell", "value"]
+            )
+
+    return run
+
+
+def _logistic_pass(data: DataFrame, w: np.ndarray, features: list[str], label: str, with_const: bool):
+    k = len(w)
+    cells = data.mapInArrow(_logistic_kernel(w, features, label, with_const), _GLM_SCHEMA)
+    vec = np.zeros(1 + k + k * k)
+    for r in cells.groupBy("cell").agg(F.sum("value").alias("v")).collect():
+        vec[r["cell"]] = r["v"]
+    return vec[0], vec[1 : 1 + k], vec[1 + k :].reshape(k, k)
+
+
+def _l1_quadratic(g, h, w, lam, penalized, sweeps=500, tol=1e-12):
+    """min_d g.d + d'Hd/2 + lam * sum_{penalized} |w + d| by coordinate descent."""
+    k = len(w)
+    d = np.zeros(k)
+    hd = np.zeros(k)
+    for _ in range(sweeps):
+        biggest = 0.0
+        for j in range(k):
+            if h[j, j] <= 0:
+                continue
+            grad_j = g[j] + hd[j] - h[j, j] * d[j]
+            if penalized[j]:
+                # minimise over u = w_j + d_j:  h_jj/2 (u - w_j)^2 + grad_j (u - w_j) + lam |u|
+                z = w[j] - grad_j / h[j, j]
+                u = np.sign(z) * max(abs(z) - lam / h[j, j], 0.0)
+            else:
+                u = w[j] - grad_j / h[j, j]
+            new_d = u - w[j]
+            delta = new_d - d[j]
+            if delta != 0.0:
+                hd += h[:, j] * delta
+                d[j] = new_d
+                biggest = max(biggest, abs(delta))
+        if biggest < tol:
+            break
+    return d
+
+
 def l1_logistic(
     df: DataFrame, features: list[str], label: str, c: float = 1.0,
-    penalize_intercept: bool = True, max_iter: int = 1000, tol: float = 1e-10,
+    penalize_intercept: bool = True, max_iter: int = 100, tol: float = 1e-9,
 ):
     """L1 logistic regression minimising ``sum |w| + C * sum log loss``.
 
-    With ``penalize_intercept`` the intercept is a constant feature under the
-    same penalty. MLlib minimises mean log loss + regParam * |w|, so
-    regParam = 1 / (C * n) and no feature standardisation.
-    Returns (model, terms, fitted DataFrame with ``score``).
+    Proximal Newton iterations: each one is a single Spark pass that sums
+    the log loss, gradient and Hessian over the rows (an Arrow batch kernel
+    and a grouped sum), then the L1-penalised quadratic model is minimised
+    on the small (p+1) x (p+1) system by coordinate descent, with a
+    backtracking line search on the exact objective. With
+    ``penalize_intercept`` the intercept carries the same penalty as the
+    slopes. Returns (coefficients, terms, fitted DataFrame with ``score``, n).
     """
-    n = df.count()
-    data = df.withColumn("_y", F.col(label).cast("double"))
-    cols = (["_const"] if penalize_intercept else []) + list(features)
-    if penalize_intercept:
-        data = data.withColumn("_const", F.lit(1.0))
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="_y", elasticNetParam=1.0, regParam=1.0 / (c * n),
-        fitIntercept=not penalize_intercept, standardization=False, maxIter=max_iter, tol=tol,
-    )
-    assembled = _assembled(data, cols)
-    model = lr.fit(assembled)
-    scored = model.transform(assembled).withColumn(
-        "score", vector_to_array(F.col("probability"))[1]
-    )
-    terms = ["const"] + list(features)
-    if penalize_intercept:
-        coefs = list(model.coefficients)
-    else:
-        coefs = [model.intercept] + list(model.coefficients)
-    return coefs, terms, scored, n
+    ship_package(df.sparkSession)
+    names = [f"_x{i}" for i in range(len(features))]
+    data = df.select(*[qcol(c).cast("double").alias(nm) for c, nm in zip(features, names)],
+                     qcol(label).cast("double").alias("_y")).persist()
+    n = data.count()
+    k = len(features) + 1
+    lam = 1.0 / c
+    penalized = np.array([penalize_intercept] + [True] * len(features))
+    w = np.zeros(k)
+
+    def objective(loss, w_):
+        return loss + lam * np.sum(np.abs(w_[penalized]))
+
+    loss, g, h = _logistic_pass(data, w, names, "_y", True)
+    current = objective(loss, w)
+    for _ in range(max_iter):
+        d = _l1_quadratic(g, h, w, lam, penalized)
+        if np.max(np.abs(d)) < tol:
+            break
+        step = 1.0
+        while True:
+            cand = w + step * d
+            loss_c, g_c, h_c = _logistic_pass(data, cand, names, "_y", True)
+            value = objective(loss_c, cand)
+            if value <= current + 1e-12 * abs(current) or step < 1e-6:
+                break
+            step *= 0.5
+        improvement = current - value
+        w, current, g, h = cand, value, g_c, h_c
+        if np.max(np.abs(step * d)) < tol or improvement < tol * max(1.0, abs(current)):
+            break
+    data.unpersist()
+    z = F.lit(float(w[0]))
+    for col, wv in zip(features, w[1:]):
+        z = z + qcol(col).cast("double") * F.lit(float(wv))
+    scored = df.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
+    return [float(v) for v in w], ["const"] + list(features), scored, n
