@@ -129,7 +129,7 @@ def all_finite(cols: list[str]) -> Column:
 
 
 def nan_to_null(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
+    c = qcol(c) if isinstance(c, str) else c
     return F.when(~F.isnan(c), c)
 
 
@@ -167,10 +167,10 @@ def with_running_totals(
     """
     spark = df.sparkSession
     n_parts = partitions or shuffle_partitions(spark)
-    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    keys = [qcol(c) if isinstance(c, str) else c for c in order_by]
     ranged = checkpoint(df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys))
     aggs = [F.count(F.lit(1)).alias("_n")] + [
-        F.sum(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(sums.values())
+        F.sum(qcol(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(sums.values())
     ]
     totals = {
         r["_pid"]: [r["_n"]] + [r[f"_s{i}"] or 0.0 for i in range(len(sums))]

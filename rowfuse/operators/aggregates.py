@@ -102,7 +102,7 @@ def pooled_variance(df: DataFrame, columns: list[str]) -> DataFrame:
     p = len(columns)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(columns):
-        aggs += [F.avg(F.col(c)).alias(f"m{i}"), F.var_pop(F.col(c)).alias(f"v{i}")]
+        aggs += [F.avg(qcol(c)).alias(f"m{i}"), F.var_pop(qcol(c)).alias(f"v{i}")]
     stats = rows.agg(*aggs)
     means = [F.col(f"m{i}") for i in range(p)]
     grand = sum(means[1:], means[0]) / F.lit(p)

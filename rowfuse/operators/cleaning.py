@@ -65,7 +65,7 @@ def select_roles(
     kept = drop_columns(df, drop, strict)
     if label not in kept.columns:
         raise ValueError(f"label column {label!r} is missing")
-    features = [F.col(c) for c in kept.columns if c != label]
+    features = [qcol(c) for c in kept.columns if c != label]
     return kept.select(*features, F.col(label).alias(label_name))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..core import with_ordinal
+from ..core import qcol, with_ordinal
 
 
 def positional_join(
@@ -27,8 +27,8 @@ def positional_join(
     n_left, n_right = lpos.count(), rpos.count()
     if n_left != n_right:
         raise ValueError(f"positional join needs equal row counts, got {n_left} and {n_right}")
-    lsel = lpos.select("position", *[F.col(c).alias(a) for c, a in left_cols.items()])
-    rsel = rpos.select("position", *[F.col(c).alias(a) for c, a in right_cols.items()])
+    lsel = lpos.select("position", *[qcol(c).alias(a) for c, a in left_cols.items()])
+    rsel = rpos.select("position", *[qcol(c).alias(a) for c, a in right_cols.items()])
     return lsel.join(rsel, "position")
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..core import qcol
+from ..core import checkpoint, qcol
 from ..functions.scalar import guarded_log, person_type, spend_flags, split_pair
 from ..functions.scalar import parse_top_coded as parse_coded
 from ..operators.aggregates import check_unique_key, collapse_panel
@@ -77,6 +77,8 @@ def prepare_panel_table(panel: DataFrame, seed: int = 42) -> Prepared:
         guarded_log("inpdol").alias("log_component"),
         person_type("child", "fchild").alias("person_type"),
     ).drop("child", "fchild")
+    # One row per person; cut the lineage once so the fits below reuse it.
+    derived = checkpoint(derived)
     scaler = fit_standardizer(derived, PANEL_SCALED)
     scaled = scaler.transform(derived)
     categorical = [c for c in PANEL_CATEGORICAL if c not in ("child", "fchild")] + ["person_type"]
