@@ -167,7 +167,14 @@ def with_running_totals(
     """
     spark = df.sparkSession
     n_parts = partitions or shuffle_partitions(spark)
-    keys = [qcol(c) if isinstance(c, str) else c for c in order_by]
+    # Arrow batch functions address columns by plain names, so work on
+    # positional aliases and restore the original names at the end.
+    original = list(df.columns)
+    alias = {c: f"_c{i}" for i, c in enumerate(original)}
+    df = df.select(*[qcol(c).alias(alias[c]) for c in original])
+    order_by = [alias[c] if isinstance(c, str) else c for c in order_by]
+    sums = {k: alias[v] for k, v in sums.items()}
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = checkpoint(df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys))
     aggs = [F.count(F.lit(1)).alias("_n")] + [
         F.sum(qcol(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(sums.values())
@@ -209,7 +216,9 @@ def with_running_totals(
         T.StructField(nm, T.DoubleType(), False) for nm in sum_names
     ]
     out_schema = T.StructType(ranged.schema.fields + extra_fields)
-    return ranged.mapInArrow(add_running, out_schema)
+    out = ranged.mapInArrow(add_running, out_schema)
+    return out.select(*[F.col(alias[c]).alias(c) for c in original],
+                      *[f.name for f in extra_fields])
 
 
 def join_small(

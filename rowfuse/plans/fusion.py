@@ -24,6 +24,7 @@ from ..operators.embedding import (
     reconstruction_report,
     train_row_encoder,
 )
+from ..operators.features import fit_standardizer
 from ..operators.matching import greedy_match
 from ..operators.metrics import auc_by_group, classification_report, confusion_counts
 from ..operators.models import best_candidate, cross_validate, ensemble_score
@@ -232,7 +233,10 @@ def split_and_rematch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split survey columns into halves, fuse them back without the key and
     report the share of rows rejoined to their true partner."""
     halves = prepare_survey_table(read_table(spark, tables_dir, "survey_waves"))
-    data = halves.prepared.data.persist()
+    # Measures are on very different scales (assets against counts); z-score
+    # every feature so no single column dominates the embeddings.
+    feats = halves.left + halves.right
+    data = fit_standardizer(halves.prepared.data, feats).transform(halves.prepared.data).persist()
     left = data.select("hhidpn", *[qcol(c) for c in halves.left])
     # The right half is reordered by a seeded hash so position cannot reveal the partner.
     right = data.select(F.col("hhidpn").alias("true_id"), *[qcol(c) for c in halves.right]).withColumn(
