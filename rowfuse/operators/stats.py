@@ -70,13 +70,15 @@ def ols_from_moments(mom: Moments, features: list[str], target: str, rcond: floa
     gram[0, 1:] = gram[1:, 0] = n * mu_x
     gram[1:, 1:] = cxx + n * np.outer(mu_x, mu_x)
     xty = np.concatenate([[n * mu_y], cxy + n * mu_x * mu_y])
+    # The rank comes from the column-scaled Gram matrix (well conditioned);
+    # the pseudo-inverse itself is taken in the original units, so the
+    # solution is the minimum-norm one of the design as given.
     scale = np.sqrt(np.clip(np.diag(gram), 1e-300, None))
-    g_scaled = gram / np.outer(scale, scale)
-    w, v = np.linalg.eigh(g_scaled)
-    keep = w > rcond * w.max()
-    rank = int(keep.sum())
-    pinv_scaled = (v[:, keep] / w[keep]) @ v[:, keep].T
-    pinv = pinv_scaled / np.outer(scale, scale)
+    ws = np.linalg.eigvalsh(gram / np.outer(scale, scale))
+    rank = int((ws > rcond * ws.max()).sum())
+    w, v = np.linalg.eigh(gram)
+    top = np.argsort(w)[::-1][:rank]
+    pinv = (v[:, top] / w[top]) @ v[:, top].T
     beta = pinv @ xty
     slopes = beta[1:]
     sse = float(cyy - 2.0 * slopes @ cxy + slopes @ cxx @ slopes)
