@@ -127,6 +127,14 @@ def malformed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_delimited(spark, tables_dir).filter(F.col("malformed"))
 
 
+MALFORMED_READINGS_SQL = """
+SELECT patient_id, blood_pressure, CAST(NULL AS INTEGER) AS systolic,
+  CAST(NULL AS INTEGER) AS diastolic, true AS malformed
+FROM risk_patients
+WHERE blood_pressure IS NOT NULL AND NOT regexp_full_match(blood_pressure, '[0-9]+/[0-9]+')
+"""
+
+
 SPLIT_DELIMITED_SQL = """
 SELECT patient_id, blood_pressure,
   CASE WHEN regexp_full_match(blood_pressure, '[0-9]+/[0-9]+')

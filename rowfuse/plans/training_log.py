@@ -68,6 +68,17 @@ def runs_too_short(spark: SparkSession, tables_dir: str) -> DataFrame:
     return smoothing(spark, tables_dir).too_short
 
 
+RUNS_TOO_SHORT_SQL = """
+WITH pts AS (
+  SELECT run_id, step, arg_max(loss, logged_at) FILTER (WHERE loss IS NOT NULL) AS loss
+  FROM loss_trace GROUP BY run_id, step
+)
+SELECT run_id, count(*) AS points FROM pts
+WHERE loss IS NOT NULL AND NOT isnan(loss)
+GROUP BY run_id HAVING count(*) < 201
+"""
+
+
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First five log rows in key order with the table's row and column counts."""
     order = [F.col("run_id").asc_nulls_last(), F.col("step").asc_nulls_last(),
