@@ -76,14 +76,15 @@ def ingest(spark: SparkSession, source: str, schema: T.StructType, target: str)
 
 
 # CSV options that keep every value intact: quotes are doubled (RFC 4180),
-# null is written as an unquoted empty field and the empty string as "",
-# and multi-line values are allowed when reading back.
+# null is written as the token \N and the empty string as "" (the reader
+# cannot tell a quoted empty field from an unquoted one), and multi-line
+# values are allowed when reading back.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "quoteAll": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -92,7 +93,7 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": "",
     "multiLine": "true",
     "mode": "FAILFAST",
@@ -106,6 +107,27 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV folder with an explicit schema (no inference)."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+# Text tokens that a CSV scan treats as missing in string columns.
+MISSING_TOKENS = ["NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A", "n/a", "<NA>", "None"]
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             missing_tokens: list[str] | None = None) -> DataFrame:
+    """Read a headed CSV file or folder.
+
+    With ``schema`` the columns are typed as declared; without it the types
+    are inferred (one extra pass over the data). ``missing_tokens`` are
+    turned into null in string columns, since the reader has a single null
+    token.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    df = reader.schema(schema).csv(path) if schema is not None else \
+        reader.option("inferSchema", "true").csv(path)
+    if not missing_tokens:
+        return df
+    tokens = F.array(*[F.lit(t) for t in missing_tokens])
+    return df.select(*[
+        F.when(F.array_contains(tokens, F.col(f"`{f.name}`")), F.lit(None)).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ])
