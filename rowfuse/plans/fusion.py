@@ -9,6 +9,7 @@ side's columns through the matched right row.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,8 +88,11 @@ def fuse(
     al = align(mat, left_features, right_features)
     before = positional_mean(mat, left_features, right_features, right_features)
     after = positional_mean(mat, left_features, right_features, al.order)
-    left_train = train_row_encoder(left, left_id, left_features, seed, **opts)
-    right_train = train_row_encoder(right, right_id, al.order, seed, **opts)
+    # The two encoders are independent jobs; train them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lt = pool.submit(train_row_encoder, left, left_id, left_features, seed, **opts)
+        rt = pool.submit(train_row_encoder, right, right_id, al.order, seed, **opts)
+        left_train, right_train = lt.result(), rt.result()
     lvec = left_train.encoder.encode(
         with_ordinal(left.select(qcol(left_id), *[qcol(c) for c in left_features]), [left_id], "vec_id"),
         [left_id, "vec_id"])
@@ -191,13 +195,16 @@ def train_row_encoders(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned, _ = clean_cross_section(read_table(spark, tables_dir, "risk_patients"))
     prep = fit_cross_section(cleaned)
     right_data = prep.transform(cleaned.dropDuplicates(["patient_id"]))
-    rows = []
-    for side, df, rid, feats in [("left", left.data, "zper", left.features),
-                                 ("right", right_data, "patient_id", prep.features)]:
+    def train_side(side, df, rid, feats):
         tr = train_row_encoder(df, rid, feats)
         tr.encoder.save(spark, scratch_path(spark, f"encoder-{side}"))
-        for r in tr.losses.itertuples(index=False):
-            rows.append((side, int(r.round), int(r.shard), int(r.step), float(r.loss)))
+        return [(side, int(r.round), int(r.shard), int(r.step), float(r.loss))
+                for r in tr.losses.itertuples(index=False)]
+
+    sides = [("left", left.data, "zper", left.features),
+             ("right", right_data, "patient_id", prep.features)]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rows = [row for part in pool.map(lambda a: train_side(*a), sides) for row in part]
     return spark.createDataFrame(rows, "side string, round int, shard int, step int, loss double")
 
 
@@ -207,16 +214,18 @@ def encode_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned, _ = clean_cross_section(read_table(spark, tables_dir, "risk_patients"))
     prep = fit_cross_section(cleaned)
     right_data = prep.transform(cleaned)
-    out = None
-    for side, df, rid, feats in [("left", left.data, "zper", left.features),
-                                 ("right", right_data, "patient_id", prep.features)]:
+    def encode_side(side, df, rid, feats):
         path = scratch_path(spark, f"encoder-{side}")
         train_row_encoder(df, rid, feats).encoder.save(spark, path)
         enc = RowEncoder.load(spark, path)
-        part = enc.encode(df.select(qcol(rid).cast("string").alias("row_id"), *[qcol(c) for c in feats]),
+        return enc.encode(df.select(qcol(rid).cast("string").alias("row_id"), *[qcol(c) for c in feats]),
                           ["row_id"]).select(F.lit(side).alias("side"), "row_id", "encoded_vector")
-        out = part if out is None else out.unionByName(part)
-    return out
+
+    sides = [("left", left.data, "zper", left.features),
+             ("right", right_data, "patient_id", prep.features)]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        left_part, right_part = pool.map(lambda a: encode_side(*a), sides)
+    return left_part.unionByName(right_part)
 
 
 def reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
