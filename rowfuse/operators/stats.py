@@ -2,8 +2,9 @@
 
 Least squares is solved from the moments pass (one scan, p x p result), so
 any number of rows costs one job and many targets can share the scan. The
-probit and the L1 logistic model use MLlib estimators, which distribute
-their iterations over the rows.
+probit uses MLlib's generalised linear regression (IRLS over the rows); the
+L1 logistic model runs proximal Newton steps whose gradient and Hessian
+are one Spark pass each.
 """
 
 from __future__ import annotations
