@@ -116,9 +116,13 @@ def seeded_uniform(seed: int, purpose: str, *cols: Column | str) -> Column:
 
 
 def is_finite(c: Column | str) -> Column:
-    """True when a numeric value is neither null, NaN nor +/-infinity."""
+    """True when a numeric value is neither null, NaN nor +/-infinity.
+
+    Written as two range comparisons (Spark orders NaN above +infinity), so
+    a Parquet scan receives them as pushed filters.
+    """
     c = qcol(c) if isinstance(c, str) else c
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    return (c > F.lit(float("-inf"))) & (c < F.lit(float("inf")))
 
 
 def all_finite(cols: list[str]) -> Column:

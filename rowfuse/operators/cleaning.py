@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..core import qcol
-from ..functions.scalar import positive
 
 _FLOATS = (T.DoubleType, T.FloatType)
 
@@ -23,7 +22,7 @@ def complete_and_finite(df: DataFrame) -> Column:
         c = qcol(f.name)
         cond = cond & c.isNotNull()
         if isinstance(f.dataType, _FLOATS):
-            cond = cond & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+            cond = cond & (c > F.lit(float("-inf"))) & (c < F.lit(float("inf")))
     return cond
 
 
@@ -74,5 +73,10 @@ def feature_columns(df: DataFrame, label_name: str = "label") -> list[str]:
 
 
 def filter_positive(df: DataFrame, col: str) -> DataFrame:
-    """Keep rows with ``col > 0``; null and NaN are not positive, +inf is."""
-    return df.filter(positive(col))
+    """Keep rows with ``col > 0``; null and NaN are not positive, +inf is.
+
+    ``col > 0`` reaches the Parquet scan as a pushed filter; NaN (which Spark
+    orders above every number) is removed by the second condition.
+    """
+    c = qcol(col)
+    return df.filter((c > F.lit(0)) & ~F.isnan(c))
