@@ -20,7 +20,6 @@ import zipfile
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,9 +195,17 @@ def with_running_totals(
     sum_names = list(sums.keys())
 
     def add_running(batches):
-        start = offsets.get(TaskContext.get().partitionId(), [0] + [0.0] * len(sum_cols))
-        pos0, acc = start[0], np.array(start[1:], dtype=np.float64)
+        # The range partition a batch came from is carried in ``_pid`` (taken
+        # below the Arrow pass), not read from the task: a later coalesce runs
+        # several partitions in one task.
+        pos0, acc = None, None
         for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if pos0 is None:
+                start = offsets.get(int(batch.column("_pid")[0].as_py()),
+                                    [0] + [0.0] * len(sum_cols))
+                pos0, acc = start[0], np.array(start[1:], dtype=np.float64)
             extra, names = [], []
             if ordinal:
                 extra.append(pa.array(np.arange(pos0, pos0 + batch.num_rows, dtype=np.int64)))
@@ -209,8 +216,7 @@ def with_running_totals(
                 csum = np.cumsum(vals)
                 extra.append(pa.array(acc[idx] + csum - vals))
                 names.append(nm)
-                if batch.num_rows:
-                    acc[idx] = acc[idx] + csum[-1]
+                acc[idx] = acc[idx] + csum[-1]
             pos0 += batch.num_rows
             yield pa.RecordBatch.from_arrays(
                 list(batch.columns) + extra, names=list(batch.schema.names) + names
@@ -219,8 +225,8 @@ def with_running_totals(
     extra_fields = ([T.StructField(ordinal, T.LongType(), False)] if ordinal else []) + [
         T.StructField(nm, T.DoubleType(), False) for nm in sum_names
     ]
-    out_schema = T.StructType(ranged.schema.fields + extra_fields)
-    out = ranged.mapInArrow(add_running, out_schema)
+    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    out = tagged.mapInArrow(add_running, T.StructType(tagged.schema.fields + extra_fields))
     return out.select(*[F.col(alias[c]).alias(c) for c in original],
                       *[f.name for f in extra_fields])
 

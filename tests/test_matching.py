@@ -107,3 +107,49 @@ def test_rejected_vectors_are_reported(spark):
     res = greedy_match(left, right, order_cols=["ordinal"], dim=2)
     assert sorted(r["vec_id"] for r in res.rejected.collect()) == [2, 3, 4]
     assert [(r["left_vec_id"], r["right_vec_id"]) for r in res.matches.collect()] == [(1, 9)]
+
+
+def brute_rank(left, right, pairs):
+    """Position of each chosen right row in its left row's full (distance, j) order."""
+    out = {}
+    for i, j, _ in pairs:
+        a = np.asarray(left[i], float)
+        d = [float(np.sqrt(np.sum((a - np.asarray(b, float)) ** 2))) for b in right]
+        out[i] = (1 + sum(1 for jj in range(len(right)) if (d[jj], jj) < (d[j], j)), min(d))
+    return out
+
+
+def test_preference_rank_against_brute_force(spark):
+    from rowfuse.operators.match_quality import preference_rank
+
+    rng = np.random.default_rng(5)
+    # Few distinct points, so exact distance ties and duplicate vectors are common.
+    pool = rng.integers(0, 3, size=(6, 3)).astype(float)
+    left = pool[rng.integers(0, 6, 40)].tolist()
+    right = pool[rng.integers(0, 6, 35)].tolist() + [[0.5, 0.25, 2.0]]
+    lf, rf = frame(spark, left), frame(spark, right, start=10_000)
+    res = greedy_match(lf, rf, order_cols=["ordinal"], dim=3, candidates=4, wave_rows=8)
+    got = preference_rank(res.matches, lf, rf, order_cols=["ordinal"], dim=3, wave_rows=7,
+                          scan_rows=10)
+    rows = got.collect()
+    pairs = [(r["left_vec_id"], r["matched_index"], r["distance"]) for r in rows]
+    want = brute_rank(left, right, pairs)
+    assert len(rows) == 36
+    for r in rows:
+        rank, near = want[r["left_vec_id"]]
+        assert r["distance_rank"] == rank
+        assert r["nearest_distance"] == pytest.approx(near)
+
+
+def test_preference_rank_skips_unusable_rows(spark):
+    from rowfuse.operators.match_quality import preference_rank
+
+    # A null vector and a wrong-length vector on the right take no part in ranks.
+    rows = [(10_000, 0, [0.0, 0.0]), (10_001, 1, None), (10_002, 2, [5.0]), (10_003, 3, [1.0, 0.0])]
+    rf = spark.createDataFrame(rows, "vec_id long, ordinal long, encoded_vector array<float>")
+    lf = frame(spark, [[1.0, 0.0], [0.9, 0.0]])
+    res = greedy_match(lf, rf, order_cols=["ordinal"], dim=2)
+    got = {r["left_vec_id"]: r for r in preference_rank(res.matches, lf, rf, order_cols=["ordinal"],
+                                                         dim=2).collect()}
+    assert got[0]["distance_rank"] == 1 and got[0]["matched_index"] == 1
+    assert got[1]["distance_rank"] == 2 and got[1]["nearest_distance"] == pytest.approx(0.1)

@@ -183,3 +183,15 @@ def test_unequal_widths_keep_the_reference_order():
     assert al.order == ["r1", "r0"]
     assert positional_mean(score, ["l0", "l1", "l2"], ["r0", "r1"], ["r0", "r1"]) == pytest.approx(0.5)
     assert positional_mean(score, ["l0", "l1", "l2"], ["r0", "r1"], al.order) == pytest.approx(0.15)
+
+
+def test_ordinal_survives_coalesce(spark):
+    # Positions must not depend on how later steps group partitions into tasks.
+    from rowfuse.core import with_ordinal
+
+    df = spark.range(0, 2000).select((F.col("id") * 7919 % 2000).alias("k"))
+    ranked = with_ordinal(df, ["k"], name="pos", partitions=8)
+    for frame in (ranked, ranked.coalesce(1), ranked.coalesce(3)):
+        rows = frame.collect()
+        assert all(r["pos"] == r["k"] for r in rows)
+        assert len(rows) == 2000
