@@ -153,3 +153,13 @@ def test_preference_rank_skips_unusable_rows(spark):
                                                          dim=2).collect()}
     assert got[0]["distance_rank"] == 1 and got[0]["matched_index"] == 1
     assert got[1]["distance_rank"] == 2 and got[1]["nearest_distance"] == pytest.approx(0.1)
+
+
+def test_preference_rank_without_matches(spark):
+    from rowfuse.operators.match_quality import QUALITY_COLUMNS, preference_rank
+
+    lf = frame(spark, [[1.0, 0.0]])
+    rf = spark.createDataFrame([(10_000, 0, None)], "vec_id long, ordinal long, encoded_vector array<float>")
+    res = greedy_match(lf, rf, order_cols=["ordinal"], dim=2)
+    got = preference_rank(res.matches, lf, rf, order_cols=["ordinal"], dim=2)
+    assert got.columns == QUALITY_COLUMNS and got.count() == 0
