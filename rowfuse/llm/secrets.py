@@ -145,6 +145,19 @@ def scan_history(history: DataFrame, ledger: str, text_col: str = "text",
         *(history[c] for c in history.columns), F.coalesce("_found_spans", none).alias("secret_spans"))
 
 
+def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """``text`` with every run of overlapping ``spans`` replaced by ``mark`` (``spans`` in order)."""
+    begin = F.struct(F.lit("").alias("kept"), F.lit(0).cast("bigint").alias("at"))
+
+    def cut(done: Column, span: Column) -> Column:
+        piece = F.concat(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
+        return F.struct(F.concat(done["kept"], F.when(span["start"] >= done["at"], piece).otherwise("")).alias("kept"),
+                        F.greatest(done["at"], span["end"]).alias("at"))
+
+    return F.aggregate(spans, begin, cut, lambda done: F.concat(
+        done["kept"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, and the spans as ``kind:start:end``."""
     history = read_table(spark, tables_dir, "documents").select("doc_id", "text")
