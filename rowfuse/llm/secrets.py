@@ -141,8 +141,10 @@ def scan_history(history: DataFrame, ledger: str, text_col: str = "text",
     found = keep(ledger_findings(spark, ledger, rules), "secret-findings").withColumnsRenamed(
         {"blob": "_found_blob", "spans": "_found_spans"})
     none = F.array().cast(found.schema["_found_spans"].dataType)
-    return history.join(found, blob_address(F.col(text_col)) == F.col("_found_blob"), "left").select(
-        *(history[c] for c in history.columns), F.coalesce("_found_spans", none).alias("secret_spans"))
+    # With the address in a column of its own, a text that isn't asked for stays out of the join.
+    addressed = history.withColumn("_blob", blob_address(F.col(text_col)))
+    return addressed.join(found, F.col("_blob") == F.col("_found_blob"), "left").select(
+        *history.columns, F.coalesce("_found_spans", none).alias("secret_spans"))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
