@@ -50,12 +50,16 @@ def read_conversation(conversation: str) -> list[tuple[str, str]]:
 
 
 def _reach(links: DataFrame) -> DataFrame:
-    """Links that go twice as far, with the sums over the messages passed."""
+    """Links that go twice as far, with the sums over the messages passed.
+
+    Those that have come to a first message stay as they are.
+    """
     ahead = links.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
                          F.col("depth").alias("more"), F.col("total").alias("more_total"))
-    return links.join(ahead, ["tree", "up"], "left").select(
-        "tree", "node", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-        (F.col("total") + F.coalesce("more_total", F.lit(0.0))).alias("total"))
+    longer = links.where("up is not null").join(ahead, ["tree", "up"]).select(
+        "tree", "node", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+        (F.col("total") + F.col("more_total")).alias("total"))
+    return longer.union(links.where("up is null"))
 
 
 def format_trees(messages: DataFrame, paths_per_tree: int = 1, trained_role: str = "assistant") -> DataFrame:
