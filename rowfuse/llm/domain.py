@@ -113,8 +113,9 @@ def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     wanted = target.select(F.col(id_col).alias("doc_id")).distinct().withColumn("chosen", F.lit(True))
-    differences = spark.sparkContext.broadcast(
-        loss_differences(gram_counts(rows.join(wanted, "doc_id", "left"), "text", "chosen")))
+    # The target ids grow with the corpus: they are never broadcast.
+    marked = rows.join(wanted.hint("merge"), "doc_id", "left")
+    differences = spark.sparkContext.broadcast(loss_differences(gram_counts(marked, "text", "chosen")))
 
     def run(batches):
         table = differences.value
