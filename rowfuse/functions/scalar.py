@@ -70,7 +70,7 @@ def person_type(child: Column | str, fchild: Column | str) -> Column:
 
 
 # A packed reading is well formed when it is ASCII digits, '/', ASCII digits.
-PACKED_PAIR_PATTERN = r"^[0-9]+/[0-9]+$"
+PACKED_PAIR_PATTERN = r"\A[0-9]+/[0-9]+\z"
 
 
 def split_pair(c: Column | str) -> dict[str, Column]:
@@ -94,11 +94,12 @@ def split_pair(c: Column | str) -> dict[str, Column]:
 def parse_top_coded(c: Column | str, label: str, value: int, cap: int) -> dict[str, Column]:
     """Parse a digit string where one whole-value ``label`` stands for ``value``.
 
-    Null or '' gives null. Any other text stops the job with an error.
+    Null or '' gives null. Any other text, a number too large for an int
+    included, stops the job with an error.
     Returns the integer and a flag for ``integer >= cap``.
     """
     c = _col(c)
-    digits = c.rlike(r"^[0-9]+$")
+    digits = c.rlike(r"\A[0-9]+\z") & c.try_cast("int").isNotNull()
     years = (
         F.when(c.isNull() | (c == F.lit("")), F.lit(None).cast("int"))
         .when(c == F.lit(label), F.lit(value))

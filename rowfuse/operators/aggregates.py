@@ -24,7 +24,9 @@ def collapse_panel(
     Means skip null and NaN (infinities propagate; an empty group gives null).
     Each categorical column takes the non-null value of the row with the
     smallest seeded draw, salted by the column name, so picks are uniform
-    and independent per column. Both are partial aggregates, so a key that
+    and independent per column. Repeated rows are counted first: each column's
+    draw is an exponential race that a row with c copies wins c times as
+    often. All steps are partial aggregates, so a key that
     holds a large share of the rows is reduced map-side. Output order: key,
     numeric means in table order, then the picks in ``categorical`` order.
     """
@@ -34,14 +36,17 @@ def collapse_panel(
         if f.name not in skip and isinstance(f.dataType, _NUMERIC)
     ]
     row_id = [qcol(c) for c in df.columns]
+    copies = F.col("_copies")
     aggs: list[Column] = []
     for c in numeric:
         x = qcol(c).cast("double")
-        aggs.append(F.avg(F.when(~F.isnan(x), x)).alias(c))
+        valid = F.when(~F.isnan(x), copies)
+        aggs.append((F.sum(x * valid) / F.sum(valid)).alias(c))
     for c in categorical:
-        draw = F.when(qcol(c).isNotNull(), seeded_uniform(seed, f"pick:{c}", *row_id))
+        draw = F.when(qcol(c).isNotNull(), -F.log(seeded_uniform(seed, f"pick:{c}", *row_id)) / copies)
         aggs.append(F.min_by(qcol(c), draw).alias(c))
-    return df.groupBy(qcol(key)).agg(*aggs).select(*[qcol(c) for c in [key, *numeric, *categorical]])
+    counted = df.groupBy(*row_id).agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.groupBy(qcol(key)).agg(*aggs).select(*[qcol(c) for c in [key, *numeric, *categorical]])
 
 
 def check_unique_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -85,7 +85,7 @@ def kfold_assign(units: DataFrame, unit: str, k: int = 5, seed: int = 42) -> Dat
     return ranked.select(unit, (F.col("_pos") % F.lit(k)).cast("int").alias("fold"))
 
 
-def stack_folds(assign: DataFrame, unit: str, fold: str = "fold", max_folds: int = 1000) -> DataFrame:
+def stack_folds(assign: DataFrame, unit: str, fold: str = "fold") -> DataFrame:
     """For every fold f: its own pairs as 'test' and all other pairs as 'train'.
 
     ``assign`` holds (unit, fold) pairs; distinct pairs with non-null fold are
@@ -95,8 +95,6 @@ def stack_folds(assign: DataFrame, unit: str, fold: str = "fold", max_folds: int
         F.col("from_fold").isNotNull()
     ).distinct()
     folds = sorted(r[0] for r in pairs.select("from_fold").distinct().collect())
-    if len(folds) > max_folds:
-        raise ValueError(f"more than {max_folds} folds")
     fold_values = F.array(*[F.lit(int(f)) for f in folds]) if folds else F.array().cast("array<int>")
     return pairs.select(
         F.explode(fold_values).alias("fold"), unit, "from_fold"

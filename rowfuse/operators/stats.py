@@ -166,7 +166,8 @@ def probit(df: DataFrame, features: list[str], label: str, max_iter: int = 100)
     )
     model = glr.fit(_assembled(df.withColumn("_y", F.col(label).cast("double")), features))
     coefs = list(model.coefficients) + [model.intercept]
-    if any(abs(c) > 1e6 or math.isnan(c) for c in coefs):
+    # With perfect separation every fitted probability goes to 0 or 1, and the deviance to 0.
+    if any(abs(c) > 1e6 or math.isnan(c) for c in coefs) or model.summary.deviance < 1e-4 * n:
         raise ValueError("probit did not converge (perfect separation?)")
     se = model.summary.coefficientStandardErrors  # slopes then intercept
     terms = list(features) + ["const"]

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +29,20 @@ BATCH = "_batch"
 
 
 def content_key(df: DataFrame) -> DataFrame:
-    """Add a 256-bit key of the full row content (nulls included)."""
-    return df.withColumn(KEY, F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])), 256))
+    """Add a 256-bit key of the full row content (nulls included).
+
+    Timestamps enter as microseconds, as text would cut them, and 0.0 and -0.0
+    as the same number.
+    """
+    def exact(field: T.StructField) -> Column:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.TimestampType):
+            c = F.unix_micros(c)
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        return c.alias(field.name)
+
+    return df.withColumn(KEY, F.sha2(F.to_json(F.struct(*map(exact, df.schema.fields))), 256))
 
 
 @dataclass

@@ -22,6 +22,8 @@ from ..core import scratch_path
 from ..operators.series import latest_points, number_points, trailing_block_mean
 from .ingest import BATCH, path_exists, write_batch_partition
 
+RESULT_SCHEMA = "point long, step long, mean_loss double, run_id string"
+
 
 @dataclass
 class MonitorTables:
@@ -30,7 +32,8 @@ class MonitorTables:
     checkpoint: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.result).select("run_id", "point", "step", "mean_loss")
+        # The declared type keeps run ids that look like numbers as they are.
+        return spark.read.schema(RESULT_SCHEMA).parquet(self.result).select("run_id", "point", "step", "mean_loss")
 
 
 def block_means_for_runs(raw: DataFrame, window: int = 100) -> DataFrame:
@@ -70,6 +73,6 @@ def monitor_stream(
     )
     query.awaitTermination()
     if not path_exists(spark, tables.result):
-        empty = spark.createDataFrame([], "point long, step long, mean_loss double, run_id string")
+        empty = spark.createDataFrame([], RESULT_SCHEMA)
         empty.write.mode("overwrite").partitionBy("run_id").parquet(tables.result)
     return tables
