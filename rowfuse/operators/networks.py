@@ -3,26 +3,30 @@
 The networks here are a few dense layers (an autoencoder, a binary
 classifier), so each task can run its forward and backward passes with
 NumPy on Arrow batches. Training follows federated averaging
-(McMahan et al., 2017): the rows are split into fixed hash shards, kept
+(McMahan et al., 2017): the rows are split into hash shards, kept
 partitioned by shard; every round broadcasts the current weights, each
 shard takes ``local_steps`` Adam steps on mini-batches it samples from its
-own rows, and the driver averages the returned weights by shard size.
-Only weights and per-step losses cross to the driver, never rows.
+own rows, and the weights are averaged by shard size on the executors. One
+weight vector per round reaches the driver; the losses stay in a table.
 """
 
 from __future__ import annotations
 
-import io
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..core import qcol, seeded_hash, ship_package
+from ..core import qcol, scratch_path, seeded_hash, ship_package
+
+# Every training averages at least this many shards, whatever the table's size.
+MIN_SHARDS = 8
 
 
 @dataclass
@@ -51,10 +55,9 @@ class DenseNet:
             self.biases[i] = vec[pos : pos + b.size].reshape(b.shape)
             pos += b.size
 
-    def to_bytes(self) -> bytes:
-        buf = io.BytesIO()
-        np.save(buf, self.flat())
-        return buf.getvalue()
+    def single_precision(self) -> "DenseNet":
+        return DenseNet(list(self.sizes), list(self.acts), [w.astype(np.float32) for w in self.weights],
+                        [b.astype(np.float32) for b in self.biases], list(self.dropout))
 
 
 def init_net(sizes: list[int], acts: list[str], seed: int = 42,
@@ -89,7 +92,7 @@ def forward(net: DenseNet, x: np.ndarray, rng: np.random.Generator | None = None
         mask = None
         p = net.dropout[i] if i < len(net.dropout) else 0.0
         if rng is not None and p > 0.0:
-            mask = (rng.random(h.shape) >= p) / (1.0 - p)
+            mask = (rng.random(h.shape, dtype=np.float32) >= p) / h.dtype.type(1.0 - p)
             h = h * mask
         cache.append((z, h, mask))
     return h, cache
@@ -164,7 +167,7 @@ _ROUND_SCHEMA = T.StructType(
     [
         T.StructField("shard", T.IntegerType()),
         T.StructField("n", T.LongType()),
-        T.StructField("params", T.BinaryType()),
+        T.StructField("params", T.ArrayType(T.DoubleType())),
         T.StructField("losses", T.ArrayType(T.DoubleType())),
     ]
 )
@@ -175,13 +178,13 @@ def _round_fn(net_b, steps: int, batch: int, lr: float, loss: str, scale: float,
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         shard = int(pdf["_shard"].iloc[0])
         pdf = pdf.sort_values("_rid", kind="mergesort")
-        x = np.stack(pdf["_x"].to_numpy()).astype(np.float64)
-        y = x if autoencode else pdf["_y"].to_numpy(dtype=np.float64).reshape(-1, 1)
-        net = net_b.value.copy()
+        x = np.stack(pdf["_x"].to_numpy()).astype(np.float32)
+        y = x if autoencode else pdf["_y"].to_numpy(dtype=np.float32).reshape(-1, 1)
+        net = net_b.value.single_precision()
         rng = np.random.default_rng([seed, round_no, shard])
         losses = adam_train(net, x, y, steps, batch, lr, loss, scale, rng)
-        return pd.DataFrame({"shard": [shard], "n": [len(pdf)], "params": [net.to_bytes()],
-                             "losses": [losses]})
+        return pd.DataFrame({"shard": [shard], "n": [len(pdf)],
+                             "params": [net.flat().astype(np.float64)], "losses": [losses]})
 
     return run
 
@@ -189,7 +192,7 @@ def _round_fn(net_b, steps: int, batch: int, lr: float, loss: str, scale: float,
 @dataclass
 class TrainResult:
     net: DenseNet
-    losses: pd.DataFrame  # round, shard, step, loss (small: rounds x shards x steps)
+    losses: DataFrame  # round, shard, step, loss
 
 
 def train_federated(
@@ -209,39 +212,39 @@ def train_federated(
 ) -> TrainResult:
     """Train ``net`` on ``features`` (and ``target``; none means reconstruct the input).
 
-    Rows go to ``ceil(rows / shard_rows)`` hash shards, repartitioned by shard
-    and cached once, so each round is one pass of grouped Arrow batches with
-    no further shuffle.
+    Rows go to ``ceil(rows / shard_rows)`` hash shards, at least ``MIN_SHARDS``,
+    repartitioned by shard and cached once, so each round is one pass of grouped
+    Arrow batches with no further shuffle. What the shards return is written to
+    the working folder, where the losses stay.
     """
     spark = df.sparkSession
     ship_package(spark)
     n_rows = df.count()
-    shards = max(1, -(-n_rows // shard_rows))
+    shards = max(MIN_SHARDS, -(-n_rows // shard_rows))
     data = df.select(
         F.pmod(seeded_hash(seed, "shard", qcol(row_id)), F.lit(shards)).cast("int").alias("_shard"),
         F.xxhash64(qcol(row_id)).alias("_rid"),
         F.array(*[qcol(c).cast("double") for c in features]).alias("_x"),
         *([qcol(target).cast("double").alias("_y")] if target else []),
     ).repartition(shards, "_shard").persist()
-    history = []
     current = net.copy()
+    path = scratch_path(spark, "training")
     for r in range(rounds):
         net_b = spark.sparkContext.broadcast(current)
-        out = data.groupBy("_shard").applyInPandas(
+        data.groupBy("_shard").applyInPandas(
             _round_fn(net_b, local_steps, batch, lr, loss, scale, seed, r, target is None),
             _ROUND_SCHEMA,
-        ).collect()  # one small row per shard
-        total = sum(o["n"] for o in out)
-        avg = None
-        for o in out:
-            vec = np.load(io.BytesIO(o["params"]))
-            avg = vec * (o["n"] / total) if avg is None else avg + vec * (o["n"] / total)
-            for step, value in enumerate(o["losses"]):
-                history.append((r, o["shard"], r * local_steps + step, value))
-        current.load_flat(avg)
+        ).write.parquet(f"{path}/round={r}")
+        mean = spark.read.schema(_ROUND_SCHEMA).parquet(f"{path}/round={r}").select(
+            Summarizer.mean(array_to_vector("params"), F.col("n").cast("double"))).first()[0]
+        if mean.size:  # an empty table leaves the weights as they are
+            current.load_flat(mean.toArray())
         net_b.unpersist()
     data.unpersist()
-    return TrainResult(current, pd.DataFrame(history, columns=["round", "shard", "step", "loss"]))
+    stored = spark.read.schema(T.StructType(_ROUND_SCHEMA.fields + [T.StructField("round", T.IntegerType())]))
+    losses = stored.parquet(path).select("round", "shard", F.posexplode("losses").alias("_at", "loss")).select(
+        "round", "shard", (F.col("round") * local_steps + F.col("_at")).alias("step"), "loss")
+    return TrainResult(current, losses)
 
 
 def _predict_kernel(net_b, features: list[str], keep: list[str], out_name: str, upto: int | None,

@@ -90,6 +90,7 @@ _SMOOTH_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
         T.StructField("idx", T.LongType()),
+        T.StructField("step", T.LongType()),
         T.StructField("value", T.DoubleType()),
         T.StructField("smoothed", T.DoubleType()),
     ]
@@ -109,18 +110,21 @@ def _smooth_chunk(window: int, degree: int, chunk: int):
         first = int(idx[0])
         own_lo, own_hi = c * chunk, min((c + 1) * chunk, length)
         out = np.empty(own_hi - own_lo)
-        for t, i in enumerate(range(own_lo, own_hi)):
-            if i < half:
-                out[t] = head[i] @ y[0 - first : window - first]
-            elif i > length - 1 - half:
-                r = i - (length - half)
-                out[t] = tail[r] @ y[length - window - first : length - first]
-            else:
-                out[t] = centre @ y[i - half - first : i + half + 1 - first]
+        inner_lo, inner_hi = max(own_lo, half), min(own_hi, length - half)
+        if own_lo < half:
+            upto = min(own_hi, half)
+            out[: upto - own_lo] = head[own_lo:upto] @ y[:window]
+        if inner_lo < inner_hi:
+            span = y[inner_lo - half - first : inner_hi + half - first]
+            windows = np.lib.stride_tricks.sliding_window_view(span, window)
+            out[inner_lo - own_lo : inner_hi - own_lo] = windows @ centre
+        if own_hi > length - half:
+            start = max(own_lo, length - half)
+            ends = tail[start - (length - half) : own_hi - (length - half)]
+            out[start - own_lo :] = ends @ y[length - window - first : length - first]
         own = (idx >= own_lo) & (idx < own_hi)
-        return pd.DataFrame(
-            {"key": pdf["key"].iloc[0], "idx": idx[own], "value": y[own], "smoothed": out}
-        )
+        return pd.DataFrame({"key": pdf["key"].iloc[0], "idx": idx[own], "step": pdf["step"].to_numpy()[own],
+                             "value": y[own], "smoothed": out})
 
     return run
 
@@ -134,8 +138,8 @@ def polynomial_smooth(
     Points with null or NaN value are removed first and the rest numbered
     0.. by ``order``. Interior points take the fitted polynomial of their
     centred window; the first and last ``window // 2`` points take the
-    polynomial of the first or last full window. Series shorter than
-    ``window`` are returned apart in ``too_short``. Each series is cut into
+    polynomial of the first or last full window. Series with fewer than
+    ``window`` usable points, or none, are returned apart in ``too_short``. Each series is cut into
     chunks of ``chunk`` points and every chunk carries ``window - 1`` extra
     neighbours on each side, so one group holds at most
     ``chunk + 2 * (window - 1)`` points.
@@ -144,7 +148,7 @@ def polynomial_smooth(
     x = F.col(value)
     kept = points.filter(x.isNotNull() & ~F.isnan(x))
     numbered = number_points(kept, key, order, "_p").withColumn("idx", F.col("_p") - 1).drop("_p")
-    lengths = numbered.groupBy(key).agg(F.count(F.lit(1)).alias("_len"))
+    lengths = points.groupBy(key).agg(F.count_if(x.isNotNull() & ~F.isnan(x)).alias("_len"))
     too_short = lengths.filter(F.col("_len") < window).select(
         key, F.col("_len").alias("points")
     )
@@ -160,15 +164,12 @@ def polynomial_smooth(
                              F.least(hi_chunk, n_chunks).cast("long"))),
     )
     grouped = spread.select(
-        F.col(key).cast("string").alias("key"), "idx", F.col(value).alias("value"), "_c", "_len"
+        F.col(key).cast("string").alias("key"), "idx", F.col(order).cast("long").alias("step"),
+        F.col(value).alias("value"), "_c", "_len"
     )
     smoothed = grouped.groupBy("key", "_c").applyInPandas(
         _smooth_chunk(window, degree, chunk), _SMOOTH_SCHEMA
     )
-    result = smoothed.join(
-        numbered.select(F.col(key).cast("string").alias("key"), "idx", order), ["key", "idx"]
-    ).select(
-        F.col("key").alias(key), F.col("idx").alias("point"), F.col(order), F.col("value").alias(value),
-        "smoothed",
-    )
+    result = smoothed.select(F.col("key").alias(key), F.col("idx").alias("point"), F.col("step").alias(order),
+                             F.col("value").alias(value), "smoothed")
     return SmoothResult(result, too_short)

@@ -73,9 +73,8 @@ WITH pts AS (
   SELECT run_id, step, arg_max(loss, logged_at) FILTER (WHERE loss IS NOT NULL) AS loss
   FROM loss_trace GROUP BY run_id, step
 )
-SELECT run_id, count(*) AS points FROM pts
-WHERE loss IS NOT NULL AND NOT isnan(loss)
-GROUP BY run_id HAVING count(*) < 201
+SELECT run_id, count(*) FILTER (WHERE loss IS NOT NULL AND NOT isnan(loss)) AS points FROM pts
+GROUP BY run_id HAVING points < 201
 """
 
 

@@ -88,7 +88,7 @@ def test_encoder_held_out_loss_falls(spark):
     df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)],
                                "rid long, " + ", ".join(f"{c} double" for c in cols))
     tr = train_row_encoder(df, "rid", cols, rounds=4, local_steps=150, batch=128)
-    losses = tr.losses.sort_values("step")["loss"].to_numpy()
+    losses = np.array([r["loss"] for r in tr.losses.orderBy("step").collect()])
     assert losses[-20:].mean() < 0.5 * losses[:20].mean()
     valid = df.join(tr.roles.filter(F.col("role") == "valid"), "rid")
     rep = reconstruction_report(tr.encoder, valid, "rid")
