@@ -80,3 +80,34 @@ def filter_positive(df: DataFrame, col: str) -> DataFrame:
     """
     c = qcol(col)
     return df.filter((c > F.lit(0)) & ~F.isnan(c))
+
+
+def cleaning_losses(df: DataFrame, blank_is_missing: bool = False) -> DataFrame:
+    """Per column: how many rows it makes incomplete, and how many it alone does.
+
+    Null and NaN are missing; so are infinities or, with ``blank_is_missing``, exactly
+    empty texts instead. Returns ``column_name, total_rows, bad_rows, only_cause,
+    kept_rows`` from one pass over the table; repeated rows count every time.
+    """
+    bad = []
+    for f in df.schema.fields:
+        c = qcol(f.name)
+        test = c.isNull()
+        if isinstance(f.dataType, _FLOATS):
+            test = test | F.isnan(c)
+            if not blank_is_missing:
+                test = test | (F.abs(c) == F.lit(float("inf")))
+        elif blank_is_missing and isinstance(f.dataType, T.StringType):
+            test = test | (c == F.lit(""))
+        bad.append(F.coalesce(test, F.lit(True)))
+    marked = df.select(F.array(*bad).alias("bad")).withColumn("n", F.size(F.filter("bad", lambda b: b)))
+    at = range(len(bad))
+    sums = marked.agg(
+        F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col("n") == 0).alias("kept_rows"),
+        *[F.count_if(F.col("bad")[i]).alias(f"b{i}") for i in at],
+        *[F.count_if(F.col("bad")[i] & (F.col("n") == 1)).alias(f"o{i}") for i in at],
+    )
+    columns = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(f"b{i}").alias("bad_rows"),
+                                 F.col(f"o{i}").alias("only_cause")) for i, name in enumerate(df.columns)])
+    return sums.select("total_rows", "kept_rows", F.explode(columns).alias("c")).select(
+        "c.column_name", "total_rows", "c.bad_rows", "c.only_cause", "kept_rows")

@@ -14,12 +14,13 @@ from ..core import ceil_div, join_small, qcol, seeded_hash, seeded_uniform, with
 
 
 def resample_to_size(
-    right: DataFrame, n: int, seed: int = 42, order_cols: list[str] | None = None
+    right: DataFrame, n: int, seed: int = 42, order_cols: list[str] | None = None, always: bool = False
 ) -> DataFrame:
     """Draw exactly ``n`` rows of ``right`` uniformly with replacement.
 
     Every row (repeated rows separately) is a candidate. If ``right`` already
-    has ``n`` rows it is returned unchanged, numbered ``draw = 0..n-1``.
+    has ``n`` rows it is returned unchanged, numbered ``draw = 0..n-1``, unless
+    ``always`` asks for a draw.
     Draw ``d`` picks the row at position ``hash(seed, d) mod m``; positions
     come from ``with_ordinal`` and the draws are ``spark.range(n)``, so both
     sides stay distributed and the result is one equi-join.
@@ -28,7 +29,7 @@ def resample_to_size(
     order_cols = order_cols or right.columns
     ranked = with_ordinal(right, order_cols, name="_pos")
     m = ranked.count()
-    if m == n:
+    if m == n and not always:
         return ranked.withColumnRenamed("_pos", "draw").select("draw", *right.columns)
     if m == 0:
         raise ValueError("cannot resample an empty table")

@@ -28,7 +28,7 @@ from ..operators.embedding import (
 from ..operators.features import fit_standardizer
 from ..operators.matching import greedy_match
 from ..operators.metrics import auc_by_group, classification_report, confusion_counts
-from ..operators.models import best_candidate, cross_validate, ensemble_score
+from ..operators.models import CANDIDATES, best_candidate, cross_validate, ensemble_score
 from ..operators.moments import moments_of
 from ..operators.sampling import kfold_assign, resample_to_size
 from ..operators.stats import l1_logistic, ols_from_moments, ols_table
@@ -43,15 +43,47 @@ from .prepare import (
 
 
 @dataclass
-class Fusion:
-    matched: DataFrame        # left id, right draw, right row id, matched_index, distance
+class FusionModel:
+    """What a fusion learns from its two tables: column alignment and row encoders."""
+
+    left_id: str
+    right_id: str
     alignment: Alignment
     before: float
     after: float
     left_training: EncoderTraining
     right_training: EncoderTraining
-    right_sample: DataFrame   # resampled right rows with ``draw``
-    waves: int
+    left_vectors: DataFrame   # left id, vec_id, encoded_vector
+
+    def right_vectors(self, sample: DataFrame) -> DataFrame:
+        """Embedded right rows; ``draw`` numbers them."""
+        return self.right_training.encoder.encode(sample.withColumn("vec_id", F.col("draw")),
+                                                  [self.right_id, "vec_id"])
+
+    def match(self, sample: DataFrame) -> DataFrame:
+        """One-to-one matches of all left rows with the right rows of ``sample``:
+        left id, draw, right_row_id, matched_index, distance."""
+        right = self.right_vectors(sample)
+        matches = greedy_match(self.left_vectors, right, id_col="vec_id", vec_col="encoded_vector",
+                               order_cols=[], dim=EMBEDDING).matches
+        return self.name_rows(matches, right)
+
+    def name_rows(self, matches: DataFrame, right: DataFrame) -> DataFrame:
+        return (
+            matches.join(self.left_vectors.select(F.col("vec_id").alias("left_vec_id"), qcol(self.left_id)),
+                         "left_vec_id")
+            .join(right.select(F.col("vec_id").alias("right_vec_id"),
+                               qcol(self.right_id).alias("right_row_id")), "right_vec_id")
+            .select(qcol(self.left_id), F.col("right_vec_id").alias("draw"), "right_row_id", "matched_index",
+                    "distance")
+        )
+
+
+@dataclass
+class Fusion:
+    matched: DataFrame        # left id, draw, right row id, matched_index, distance
+    model: FusionModel
+    right_sample: DataFrame   # right rows with ``draw``
 
 
 def association_matrix(left: DataFrame, right: DataFrame, left_id: str, right_order: str,
@@ -71,42 +103,39 @@ def association_matrix(left: DataFrame, right: DataFrame, left_id: str, right_or
     return np.abs(corr[: len(ln), len(ln):])
 
 
+def learn_fusion(left: DataFrame, left_id: str, left_features: list[str],
+                 right: DataFrame, right_id: str, right_features: list[str], sample: DataFrame,
+                 seed: int = 42, encoder_options: dict | None = None) -> FusionModel:
+    """Align the right columns to the left ones and train an encoder per side."""
+    opts = encoder_options or {}
+    mat = association_matrix(left, sample, left_id, "draw", left_features, right_features)
+    al = align(mat, left_features, right_features)
+    # The two encoders are independent jobs; train them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lt = pool.submit(train_row_encoder, left, left_id, left_features, seed, **opts)
+        rt = pool.submit(train_row_encoder, right, right_id, al.order, seed, **opts)
+        left_train, right_train = lt.result(), rt.result()
+    numbered = with_ordinal(left.select(qcol(left_id), *[qcol(c) for c in left_features]), [left_id], "vec_id")
+    return FusionModel(
+        left_id, right_id, al, positional_mean(mat, left_features, right_features, right_features),
+        positional_mean(mat, left_features, right_features, al.order), left_train, right_train,
+        left_train.encoder.encode(numbered, [left_id, "vec_id"]))
+
+
 def fuse(
     left: DataFrame, left_id: str, left_features: list[str],
     right: DataFrame, right_id: str, right_features: list[str],
     seed: int = 42, resample: bool = True, encoder_options: dict | None = None,
 ) -> Fusion:
     """Keyless fusion of ``left`` and ``right`` (see module docstring)."""
-    opts = encoder_options or {}
-    n = left.count()
     if resample:
-        sample = resample_to_size(right, n, seed, order_cols=[right_id])
+        sample = resample_to_size(right, left.count(), seed, order_cols=[right_id])
     else:
         sample = with_ordinal(right, [right_id], "draw")
     sample = sample.persist()
-    mat = association_matrix(left, sample, left_id, "draw", left_features, right_features)
-    al = align(mat, left_features, right_features)
-    before = positional_mean(mat, left_features, right_features, right_features)
-    after = positional_mean(mat, left_features, right_features, al.order)
-    # The two encoders are independent jobs; train them side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        lt = pool.submit(train_row_encoder, left, left_id, left_features, seed, **opts)
-        rt = pool.submit(train_row_encoder, right, right_id, al.order, seed, **opts)
-        left_train, right_train = lt.result(), rt.result()
-    lvec = left_train.encoder.encode(
-        with_ordinal(left.select(qcol(left_id), *[qcol(c) for c in left_features]), [left_id], "vec_id"),
-        [left_id, "vec_id"])
-    rvec = right_train.encoder.encode(sample.withColumn("vec_id", F.col("draw")), [right_id, "vec_id"])
-    res = greedy_match(lvec, rvec, id_col="vec_id", vec_col="encoded_vector", order_cols=[],
-                       dim=EMBEDDING)
-    matched = (
-        res.matches.join(lvec.select(F.col("vec_id").alias("left_vec_id"), qcol(left_id)), "left_vec_id")
-        .join(rvec.select(F.col("vec_id").alias("right_vec_id"), qcol(right_id).alias("right_row_id")),
-              "right_vec_id")
-        .select(qcol(left_id), F.col("right_vec_id").alias("draw"), "right_row_id", "matched_index",
-                "distance")
-    )
-    return Fusion(matched, al, before, after, left_train, right_train, sample, res.waves)
+    model = learn_fusion(left, left_id, left_features, right, right_id, right_features, sample, seed,
+                         encoder_options)
+    return Fusion(model.match(sample), model, sample)
 
 
 # ---------------------------------------------------------------------------
@@ -126,7 +155,7 @@ def risk_side(spark: SparkSession, tables_dir: str, candidates: list[str] | None
     cleaned, _ = clean_cross_section(read_table(spark, tables_dir, "risk_patients"))
     cleaned = cleaned.dropDuplicates(["patient_id"]).persist()
     folds = kfold_assign(cleaned, "patient_id", k=5, seed=seed)
-    cv = cross_validate(cleaned, folds, "patient_id", fit_cross_section, candidates or ["lasso"],
+    cv = cross_validate(cleaned, folds, "patient_id", fit_cross_section, candidates or list(CANDIDATES),
                         "label", seed)
     winner = best_candidate(cv)
     scored = ensemble_score(cleaned, cv.models[winner], "patient_id", "risk_score")
@@ -168,24 +197,55 @@ def fuse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def augmented_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least squares of each left target on left features plus borrowed right
-    columns and the risk score, over all matched rows (in-sample)."""
-    run = panel_risk_fusion(spark, tables_dir)
-    borrowed = [c for c in BORROWED if c in run.right.features] + ["risk_score"]
+REGRESSION_TARGETS = ["log_total", "log_component"]
+
+
+def regress_matched(run: PanelRiskFusion, matched: DataFrame) -> DataFrame:
+    """Least squares of each left target on left features and borrowed right columns."""
+    borrowed = BORROWED + ["risk_score"]
+    missing = [c for c in borrowed if c not in run.right.features]
+    if missing:
+        raise ValueError(f"columns to borrow are missing from the right table: {missing}")
     right = run.right.data.select(F.col("patient_id").alias("right_row_id"),
                                   *[qcol(c).alias(f"r_{c}") for c in borrowed])
-    left = run.left.data
-    data = run.fusion.matched.join(right, "right_row_id").join(left, "zper")
     feats = list(run.left.features) + [f"r_{c}" for c in borrowed]
+    data = matched.join(right, "right_row_id").join(run.left.data, "zper").select(
+        *[qcol(c) for c in feats + REGRESSION_TARGETS]).persist()
     out = None
-    for target in ["log_total", "log_component"]:
-        cols = feats + [target]
-        mom = moments_of(data.select(*[qcol(c) for c in cols]), cols)
-        fit = ols_from_moments(mom, feats, target)
-        table = ols_table(spark, fit, ["const"] + feats).withColumn("target", F.lit(target))
+    for target in REGRESSION_TARGETS:
+        fit = ols_from_moments(moments_of(data.select(*[qcol(c) for c in feats + [target]]), feats + [target]),
+                               feats, target)
+        table = ols_table(data.sparkSession, fit, ["const"] + feats).select(F.lit(target).alias("target"), "*")
         out = table if out is None else out.unionByName(table)
-    return out.select("target", *[c for c in out.columns if c != "target"])
+    data.unpersist()
+    return out
+
+
+def augmented_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least squares of each left target on left features plus borrowed right
+    columns and the risk score, over all matched rows (in-sample)."""
+    run = panel_risk_fusion(spark, tables_dir)
+    return regress_matched(run, run.fusion.matched)
+
+
+def fusion_uncertainty(spark: SparkSession, tables_dir: str, runs: int = 5) -> DataFrame:
+    """How far the augmented regression depends on which patients were drawn and matched.
+
+    Every run draws the patients anew, matches and regresses; columns, encoders and risk
+    score are those of the first. Estimates are pooled by Rubin's rules from the table that
+    holds those of every run.
+    """
+    fused = panel_risk_fusion(spark, tables_dir)
+    persons = fused.left.data.count()
+    path = scratch_path(spark, "fusion-runs")
+    for run in range(runs):
+        sample = resample_to_size(fused.right.data, persons, 42 + run, order_cols=["patient_id"], always=True)
+        regress_matched(fused, fused.fusion.model.match(sample.persist())).write.parquet(f"{path}/run={run}")
+        sample.unpersist()
+    within, between = F.avg(F.col("std_error") * F.col("std_error")), F.var_samp("estimate")
+    return spark.read.parquet(path).groupBy("target", "term").agg(
+        F.avg("estimate").alias("estimate"), within.alias("within_var"), between.alias("between_var"),
+        F.sqrt(within + F.lit(1.0 + 1.0 / runs) * between).alias("std_error"), F.first("n").alias("n"))
 
 
 def train_row_encoders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,17 +255,17 @@ def train_row_encoders(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned, _ = clean_cross_section(read_table(spark, tables_dir, "risk_patients"))
     prep = fit_cross_section(cleaned)
     right_data = prep.transform(cleaned.dropDuplicates(["patient_id"]))
+
     def train_side(side, df, rid, feats):
         tr = train_row_encoder(df, rid, feats)
         tr.encoder.save(spark, scratch_path(spark, f"encoder-{side}"))
-        return [(side, int(r.round), int(r.shard), int(r.step), float(r.loss))
-                for r in tr.losses.itertuples(index=False)]
+        return tr.losses.select(F.lit(side).alias("side"), "round", "shard", "step", "loss")
 
     sides = [("left", left.data, "zper", left.features),
              ("right", right_data, "patient_id", prep.features)]
     with ThreadPoolExecutor(max_workers=2) as pool:
-        rows = [row for part in pool.map(lambda a: train_side(*a), sides) for row in part]
-    return spark.createDataFrame(rows, "side string, round int, shard int, step int, loss double")
+        left_losses, right_losses = pool.map(lambda a: train_side(*a), sides)
+    return left_losses.unionAll(right_losses)
 
 
 def encode_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,13 +289,20 @@ def encode_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out patient rows beside their reconstruction, with error per feature."""
+    """Held-out rows of both tables beside their reconstruction, with error per feature."""
+    panel = prepare_panel_table(read_table(spark, tables_dir, "spend_panel"))
     cleaned, _ = clean_cross_section(read_table(spark, tables_dir, "risk_patients"))
     prep = fit_cross_section(cleaned)
-    data = prep.transform(cleaned.dropDuplicates(["patient_id"]))
-    tr = train_row_encoder(data, "patient_id", prep.features)
-    valid = data.join(tr.roles.filter(F.col("role") == "valid"), "patient_id")
-    return reconstruction_report(tr.encoder, valid, "patient_id")
+    patients = prep.transform(cleaned.dropDuplicates(["patient_id"]))
+
+    def report(side: str, data: DataFrame, row_id: str, features: list[str]) -> DataFrame:
+        data = data.select(qcol(row_id).cast("string").alias("row_id"), *[qcol(c) for c in features])
+        training = train_row_encoder(data, "row_id", features)
+        held_out = data.join(training.roles.filter(F.col("role") == "valid"), "row_id")
+        return reconstruction_report(training.encoder, held_out, "row_id").select(F.lit(side).alias("side"), "*")
+
+    return report("left", panel.data, "zper", panel.features).unionAll(
+        report("right", patients, "patient_id", prep.features))
 
 
 def split_and_rematch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,39 +331,45 @@ def split_and_rematch(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("correct") / F.col("rows")).alias("recovery_rate"),
         (F.lit(1.0) / F.col("rows")).alias("chance_rate"),
         "mean_distance",
-        F.lit(fusion.before).alias("alignment_before"),
-        F.lit(fusion.after).alias("alignment_after"),
+        F.lit(fusion.model.before).alias("alignment_before"),
+        F.lit(fusion.model.after).alias("alignment_after"),
     )
 
 
 def baseline_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """On the prepared panel: L1 logistic of inpatient spend among spenders with
-    in-sample reports, and least squares of log spend on the two subpopulations."""
+    """On the prepared panel: L1 logistic of inpatient spend among spenders, with its
+    in-sample report, and least squares of log spend on the two subpopulations.
+
+    One row per model, ``part`` and ``name``: coefficients with standard errors where they
+    exist, the fit (auc, accuracy or r_squared), the four counts as ``actual_predicted`` and
+    precision, recall and F1 per class.
+    """
     left = prepare_panel_table(read_table(spark, tables_dir, "spend_panel"))
     data = left.data.persist()
     feats = left.features
     spenders = data.filter(F.col("any_spend") == 1)
-    coefs, terms, fitted, n = l1_logistic(spenders, feats, "part_spend", c=1.0)
-    scored = fitted.select(F.lit("l1_logistic").alias("g"), "score",
-                           F.col("part_spend").alias("label"))
-    auc = auc_by_group(scored, ["g"]).first()["auc"]
-    report = classification_report(confusion_counts(scored, "g"), "g").collect()
-    acc = report[0]["accuracy"] if report else None
-    rows = [("l1_logistic_part_spend", t, float(c), None, int(n), auc, acc)
-            for t, c in zip(terms, coefs)]
-    for name, sub, target in [("ols_log_total_other_only", data.filter(F.col("other_only") == 1), "log_total"),
-                              ("ols_log_component_part_spend", data.filter(F.col("part_spend") == 1),
-                               "log_component")]:
+    model = "part_spend"
+    coefs, terms, fitted, n = l1_logistic(spenders, feats, model, c=1.0)
+    scored = fitted.select(F.lit(model).alias("g"), "score", F.col(model).alias("label")).persist()
+    rows = [(model, "coefficient", t, float(c), None, int(n)) for t, c in zip(terms, coefs)]
+    rows.append((model, "fit", "auc", auc_by_group(scored, ["g"]).first()["auc"], None, int(n)))
+    counts = confusion_counts(scored, "g")
+    rows += [(model, "confusion", f"{r['actual']}_{r['predicted']}", float(r["count"]), None, int(n))
+             for r in counts.collect()]
+    report = classification_report(counts, "g").collect()
+    rows += [(model, "fit", "accuracy", r["accuracy"], None, int(n)) for r in report[:1]]
+    rows += [(model, "report", f"{measure}_{r['class_label']}", r[measure], None, int(r["support"]))
+             for r in report for measure in ("precision", "recall", "f1")]
+    for target, flag in (("log_total", "other_only"), ("log_component", "part_spend")):
         cols = feats + [target]
-        mom = moments_of(sub.select(*[qcol(c) for c in cols]), cols)
+        mom = moments_of(data.filter(F.col(flag) == 1).select(*[qcol(c) for c in cols]), cols)
         fit = ols_from_moments(mom, feats, target)
         if fit is None:
             continue
-        r2 = 1.0 - fit.sse / fit.sst if fit.sst > 0 else None
-        for t, b, s in zip(fit.terms, fit.estimate, fit.std_error):
-            rows.append((name, t, float(b), float(s), int(fit.n), None, r2))
+        rows += [(target, "coefficient", t, float(b), float(e), int(fit.n))
+                 for t, b, e in zip(fit.terms, fit.estimate, fit.std_error)]
+        rows.append((target, "fit", "r_squared", 1.0 - fit.sse / fit.sst if fit.sst > 0 else None, None, int(fit.n)))
+    scored.unpersist()
     data.unpersist()
     return spark.createDataFrame(
-        rows, "model string, term string, estimate double, std_error double, n bigint, "
-              "auc double, fit_quality double")
-
+        rows, "model string, part string, name string, value double, std_error double, n bigint")

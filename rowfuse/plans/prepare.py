@@ -16,6 +16,7 @@ from ..core import checkpoint, qcol
 from ..functions.scalar import guarded_log, person_type, spend_flags, split_pair
 from ..functions.scalar import parse_top_coded as parse_coded
 from ..operators.aggregates import check_unique_key, collapse_panel
+from ..operators.cleaning import cleaning_losses as losses
 from ..operators.cleaning import drop_blank_rows, drop_nonfinite_rows
 from ..operators.features import (
     DummyEncoding,
@@ -26,6 +27,7 @@ from ..operators.features import (
     split_columns,
 )
 from ..operators.sampling import sample_one_per_group
+from ..sources.schemas import DECLARED
 from ..sources.tables import normalize_nan, read_table
 from .columns import (
     PANEL_CATEGORICAL,
@@ -198,6 +200,42 @@ def prepare_survey_table(survey: DataFrame, seed: int = 42) -> SurveyHalves:
 
 
 def prepare_survey_halves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One survey row per person with features ordered half 1, then half 2."""
-    return prepare_survey_table(read_table(spark, tables_dir, "survey_waves")).prepared.data
+    """One survey row per person: the key, and the features of each half as one struct.
 
+    A person who occurs twice is an error.
+    """
+    halves = prepare_survey_table(read_table(spark, tables_dir, "survey_waves"))
+    if halves.key_report.first()["has_repeats"]:
+        raise ValueError("a person occurs more than once in the prepared survey")
+    return halves.prepared.data.select(
+        "hhidpn", *[F.struct(*[qcol(c) for c in half]).alias(name)
+                    for name, half in (("half_1", halves.left), ("half_2", halves.right))])
+
+
+# The tables that fusions start from, and whether empty texts count as missing there.
+FUSED_TABLES = {"spend_panel": False, "risk_patients": False, "survey_waves": True}
+
+
+def cleaning_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns cost the most rows when incomplete rows are dropped before a fusion."""
+    parts = [losses(read_table(spark, tables_dir, name), blank).select(F.lit(name).alias("table_name"), "*")
+             for name, blank in FUSED_TABLES.items()]
+    return parts[0].unionAll(parts[1]).unionAll(parts[2]).select(
+        "table_name", "column_name", "total_rows", "bad_rows", "only_cause", "kept_rows")
+
+
+def _losses_sql() -> str:
+    parts = []
+    for table, blank in FUSED_TABLES.items():
+        fields = [(f.name, f.dataType.simpleString()) for f in DECLARED[table].fields]
+        tests = [f"{c} IS NULL" + (f" OR isnan({c})" + ("" if blank else f" OR isinf({c})") if t == "double"
+                                   else f" OR {c} = ''" if blank and t == "string" else "") for c, t in fields]
+        flags = ", ".join(f"coalesce(({test}), true)::INT AS {c}" for (c, _), test in zip(fields, tests))
+        total = " + ".join(c for c, _ in fields)
+        parts += [f"""SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS total_rows,
+  count(*) FILTER ({c} = 1) AS bad_rows, count(*) FILTER ({c} = 1 AND {total} = 1) AS only_cause,
+  count(*) FILTER ({total} = 0) AS kept_rows FROM (SELECT {flags} FROM {table})""" for c, _ in fields]
+    return " UNION ALL ".join(parts)
+
+
+CLEANING_LOSSES_SQL = _losses_sql()

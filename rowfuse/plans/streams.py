@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..core import scratch_path
-from ..sources.schemas import LOSS_TRACE, SPEND_PANEL
-from ..sources.tables import read_table
+from ..sources.schemas import LOSS_TRACE, RISK_PATIENTS, SPEND_PANEL
+from ..sources.tables import read_table, table_path
 from ..streaming.ingest import ingest_stream
 from ..streaming.loss_monitor import monitor_stream
+from ..streaming.risk_scores import save_model, score_stream
+from .columns import RISK_LABEL, RISK_SCALED
 
 
 def land_as_files(df: DataFrame, files: int, spark: SparkSession, label: str) -> str:
@@ -44,3 +46,13 @@ def stream_loss_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow the training logs as a stream and report 100-point block means per run."""
     landing = land_as_files(read_table(spark, tables_dir, "loss_trace"), 4, spark, "loss-landing")
     return monitor_stream(spark, landing, LOSS_TRACE).read(spark)
+
+
+def stream_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the heart attack model, then score the patients as a stream."""
+    model = scratch_path(spark, "risk-model")
+    save_model(read_table(spark, tables_dir, "risk_patients"), RISK_SCALED, RISK_LABEL, model)
+    # A stream reads a table that is one file only by a pattern.
+    source = table_path(tables_dir, "{risk_patients}")
+    return score_stream(spark, source, RISK_PATIENTS, model, ["patient_id"],
+                        scratch_path(spark, "risk-scores"), scratch_path(spark, "risk-scores-checkpoint"))

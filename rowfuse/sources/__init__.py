@@ -9,6 +9,7 @@ from .tables import (
     read_csv,
     read_declared,
     read_table,
+    scan_csv,
     table_path,
     write_csv,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "read_csv",
     "read_declared",
     "read_table",
+    "scan_csv",
     "table_path",
     "write_csv",
 ]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..core import qcol
 from .schemas import DECLARED
 
 
@@ -102,32 +103,61 @@ CSV_READ_OPTIONS = {
 }
 
 
+# A text of backslashes and an N could be taken for the null token: it gets one more
+# backslash in the file and loses it when read back.
+_LOOKS_NULL = r"^(\\+N)\z"
+_WAS_ESCAPED = r"^\\(\\+N)\z"
+
+
+def _replace_in_texts(df: DataFrame, pattern: str, by: str) -> DataFrame:
+    return df.select(*[F.regexp_replace(qcol(f.name), pattern, by).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else qcol(f.name) for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder without a row index, replacing what was there."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    _replace_in_texts(df, _LOOKS_NULL, r"\\$1").write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back what ``write_csv`` has written, with the schema it had."""
+    return _replace_in_texts(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path), _WAS_ESCAPED, "$1")
 
 
-# Text tokens that a CSV scan treats as missing in string columns.
-MISSING_TOKENS = ["NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A", "n/a", "<NA>", "None"]
+# Fields that stand for a missing value in CSV files of unknown origin.
+MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                  "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+_WHOLE = r"^[+-]?[0-9]+\z"
+_NUMBER = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\z"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             missing_tokens: list[str] | None = None) -> DataFrame:
-    """Read a headed CSV file or folder.
+def scan_csv(spark: SparkSession, path: str, text_columns: list[str] | None = None,
+             missing_tokens: list[str] = MISSING_TOKENS, line_sep: str | None = None) -> DataFrame:
+    """Read a headed CSV file or folder of unknown schema.
 
-    With ``schema`` the columns are typed as declared; without it the types
-    are inferred (one extra pass over the data). ``missing_tokens`` are
-    turned into null in string columns, since the reader has a single null
-    token.
+    A field that is exactly one of ``missing_tokens``, quoted or not, is null. A column
+    whose other fields are all whole numbers is a bigint, one of numbers, or without any
+    field, a double; any other, and those in ``text_columns``, stay texts as they are.
+    One pass over the file finds the types. As values may hold line breaks, a file is
+    read by one task; large exports should be folders of files.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    df = reader.schema(schema).csv(path) if schema is not None else \
-        reader.option("inferSchema", "true").csv(path)
-    if not missing_tokens:
-        return df
-    tokens = F.array(*[F.lit(t) for t in missing_tokens])
-    return df.select(*[
-        F.when(F.array_contains(tokens, F.col(f"`{f.name}`")), F.lit(None)).otherwise(F.col(f"`{f.name}`")).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
-        for f in df.schema.fields
-    ])
+    reader = spark.read.options(header="true", quote='"', escape='"', multiLine="true", mode="FAILFAST",
+                                ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    raw = (reader.option("lineSep", line_sep) if line_sep else reader).csv(path)
+    texts = raw.select(*[F.when(~qcol(c).isin(missing_tokens), qcol(c)).alias(c) for c in raw.columns])
+    open_columns = [c for c in raw.columns if c not in set(text_columns or [])]
+    if not open_columns:
+        return texts
+    tests = []
+    for i, c in enumerate(open_columns):
+        whole = qcol(c).rlike(_WHOLE) & qcol(c).try_cast("bigint").isNotNull()
+        tests += [F.count(qcol(c)).alias(f"n{i}"), F.count_if(whole).alias(f"w{i}"),
+                  F.count_if(qcol(c).rlike(_NUMBER)).alias(f"d{i}")]
+    found = texts.agg(*tests).first()
+    types = {}
+    for i, c in enumerate(open_columns):
+        if found[f"n{i}"] and found[f"w{i}"] == found[f"n{i}"]:
+            types[c] = "bigint"
+        elif found[f"d{i}"] == found[f"n{i}"]:
+            types[c] = "double"
+    return texts.select(*[qcol(c).cast(types[c]).alias(c) if c in types else qcol(c) for c in texts.columns])
