@@ -1,133 +1,167 @@
 """Score documents by how much better a target model predicts them than a background model.
 
-Both models are interpolated 4-gram models over the same 64 symbols: letters
-without case, white space, digits, common punctuation, and groups of the bytes of
-other characters. As there are 64**4 4-grams at most, the counts of a corpus of
-any size fit into one table, and so does the loss difference of each 4-gram.
+Both are bigram models over the words and punctuation marks of all documents, so
+vocabulary and phrases grow with the corpus. Documents are dealt into parts of
+bounded size. Each part sends its distinct words and word pairs, with their counts,
+to the places where the counts of all parts are added up, and gets the sums back
+for its own ones. A pair is sent once by each part, however common it is, and no
+table of counts has to fit into one place.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..core import shuffle_partitions
 from .tables import prepare_workers, read_table
+from .words import mixed, word_hashes
 
-SYMBOL_BITS, ORDER = 6, 4
-# Weight of the shorter history's estimate, in tokens.
-PRIOR = 20.0
-PUNCTUATION = ".,'\"!?-():;"
-
-
-def _symbols() -> bytes:
-    """The symbol of each byte; 0 is kept for the start of a text."""
-    order = " \n0" + "abcdefghijklmnopqrstuvwxyz" + PUNCTUATION
-    first_free = len(order) + 2
-    table = []
-    for byte in range(256):
-        char = chr(byte).lower() if byte < 128 else ""
-        char = "0" if char.isdigit() else " " if char in "\t\r" else char
-        if byte >= 128:
-            table.append(first_free + byte % (64 - first_free))
-        else:
-            table.append(order.index(char) + 1 if char in order else len(order) + 1)
-    return bytes(table)
-
-
-SYMBOL_OF_BYTE = _symbols()
-
-
-def gram_codes(text: str | None) -> np.ndarray:
-    """The 4-gram that ends at each byte of the text, as a number."""
-    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").translate(SYMBOL_OF_BYTE), dtype=np.uint8)
-    padded = np.concatenate([np.zeros(ORDER - 1, dtype=np.uint32), raw.astype(np.uint32)])
-    codes = np.zeros(len(raw), dtype=np.uint32)
-    for i in range(ORDER):
-        codes = codes << np.uint32(SYMBOL_BITS) | padded[i:i + len(raw)]
-    return codes
-
-
-def gram_counts(docs: DataFrame, text_col: str, target_col: str) -> DataFrame:
-    """``(code, target, background)``: 4-gram counts in target documents and in all documents."""
-    prepare_workers(docs.sparkSession)
-
-    def run(batches):
-        for batch in batches:
-            codes = [gram_codes(t.as_py()) for t in batch.column(0)]
-            chosen = [c for c, t in zip(codes, batch.column(1)) if t.as_py()]
-            for part, column in ((codes, "background"), (chosen, "target")):
-                if part:
-                    code, count = np.unique(np.concatenate(part), return_counts=True)
-                    none = np.zeros(len(code), dtype=np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(code.astype(np.int32)), pa.array(count if column == "target" else none),
-                         pa.array(none if column == "target" else count)], names=["code", "target", "background"])
-
-    texts = docs.select(F.col(text_col).cast("string").alias("text"), F.col(target_col).alias("chosen"))
-    return texts.mapInArrow(run, "code int, target bigint, background bigint").groupBy("code").agg(
-        F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def log_probabilities(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log probability of each 4-gram's last symbol after the other three, for all 4-grams."""
-    size = 1 << SYMBOL_BITS
-    estimate = np.full(size, 1 / size, dtype=np.float32)
-    for order in range(1, ORDER + 1):
-        # Counts by the last ``order`` symbols; the shorter history's estimate fills in.
-        seen = np.bincount(codes & (size ** order - 1), weights=counts, minlength=size ** order).astype(np.float32)
-        seen = seen.reshape(-1, size)
-        history = seen.sum(axis=1, keepdims=True)
-        seen += PRIOR * np.tile(estimate.reshape(-1, size), (len(seen) // (estimate.size // size), 1))
-        seen /= history + PRIOR
-        estimate = seen.ravel()
-    return np.log(estimate, out=estimate)
-
-
-def loss_differences(counts: DataFrame) -> np.ndarray:
-    """Background loss less target loss of each 4-gram, in nats.
-
-    The background's counts are scaled to the target's total, so that smoothing
-    weighs alike in both. Without any target text both models are the same.
+# Bytes of text in a part.
+PART_BYTES = 8_000_000
+# Weight of the shorter history's estimate, in occurrences.
+PRIOR = 1.0
+# Stand for any word, in the count of all words, and for the end of a text.
+ANY, END = np.uint64(0), np.uint64(1)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """64-bit numbers as compressed bytes, those of equal rank together."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, count: int, kind: type) -> np.ndarray:
+    raw = pa.decompress(packed, decompressed_size=8 * count, codec="zstd", asbytes=True)
+    return np.frombuffer(np.frombuffer(raw, dtype=np.uint8).reshape(8, count).T.tobytes(), dtype=kind)
+
+
+class Part:
+    """The documents of one part and their grams: single words and pairs of words.
+
+    ``word`` and ``pair`` hold, for each token, the place of its grams in ``grams``,
+    which is sorted and starts with ``ANY``; ``before`` is the token before it. Each
+    text with words ends with ``END``, which also stands before its first word.
     """
-    table = counts.toPandas()
-    code, target, background = (table[c].to_numpy(dtype=np.float64) for c in ("code", "target", "background"))
-    code = code.astype(np.int64)
-    if not target.sum():
-        return np.zeros(1 << SYMBOL_BITS * ORDER, dtype=np.float32)
-    difference = log_probabilities(code, target)
-    difference -= log_probabilities(code, background * (target.sum() / background.sum()))
-    return difference
+
+    def __init__(self, rows: pa.Table):
+        wanted = rows.filter(rows["wanted"])["doc_id"].combine_chunks()
+        docs = rows.filter(pc.invert(rows["wanted"]))
+        self.ids = docs["doc_id"].combine_chunks()
+        self.chosen = pc.is_in(self.ids, value_set=wanted).to_numpy(zero_copy_only=False).astype(np.int64)
+        found = [word_hashes(t.as_py() or "", marks=True) for t in docs["text"]]
+        found = [np.append(words, END) if len(words) else words for words in found]
+        self.lengths = np.array([len(words) for words in found], dtype=np.int64)
+        self.text = np.repeat(np.arange(len(found)), self.lengths)
+        words = np.concatenate([*found, np.zeros(0, dtype=np.uint64)])
+        self.before = np.arange(len(words)) - 1
+        self.before[np.flatnonzero(np.diff(self.text, prepend=-1))] += self.lengths[self.lengths > 0]
+        pairs = mixed(words[self.before] * np.uint64(0x9E3779B97F4A7C15) + words)
+        self.grams, place = np.unique(np.concatenate([[ANY], words, pairs]), return_inverse=True)
+        self.word, self.pair = place[1:len(words) + 1], place[len(words) + 1:]
+
+    def counts(self, chosen_only: bool) -> np.ndarray:
+        """How often each gram occurs in the documents, or in the chosen ones."""
+        tokens = self.chosen[self.text] > 0 if chosen_only else slice(None)
+        word = self.word[tokens]
+        count = np.bincount(np.concatenate([word, self.pair[tokens]]), minlength=len(self.grams))
+        count[0] = len(word)
+        return count
+
+    def own_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each token's word and pair occur in its own text."""
+        keys = np.concatenate([self.word, self.pair]) + np.tile(self.text * len(self.grams), 2)
+        _, place, count = np.unique(keys, return_inverse=True, return_counts=True)
+        return count[place[:len(self.word)]], count[place[len(self.word):]]
+
+    def scores(self, target: np.ndarray, background: np.ndarray) -> np.ndarray:
+        """Mean log ratio of both models' probabilities in each text, by the counts of all other texts."""
+        own_word, own_pair = self.own_counts()
+        chosen, length = self.chosen[self.text], self.lengths[self.text]
+        word, all_word = target[self.word] - own_word * chosen, background[self.word] - own_word
+        pair, all_pair = target[self.pair] - own_pair * chosen, background[self.pair] - own_pair
+        total, all_total = target[0] - length * chosen, background[0] - length
+        # Occurrences against those expected if the target were like the background.
+        ratio = (word + PRIOR) / (all_word * (total / np.maximum(all_total, 1)) + PRIOR)
+        follow = word[self.before] / np.maximum(all_word[self.before], 1)
+        ratio = (pair + PRIOR * ratio) / (all_pair * follow + PRIOR)
+        return np.bincount(self.text, np.log(ratio), len(self.lengths)) / np.maximum(self.lengths, 1)
+
+
+def send_counts(rows: pa.Table, places: int) -> pa.Table:
+    """The counts of a part's grams, cut by the place that adds them up."""
+    part = Part(rows)
+    cuts = np.searchsorted(part.grams >> np.uint64(32), [(i << 32) // places for i in range(places + 1)])
+    target, background = part.counts(True), part.counts(False)
+    sent = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    return pa.table({
+        "place": pa.array([i for i, _ in sent], pa.int32()),
+        "part": pa.array([rows["part"][0].as_py()] * len(sent), pa.int32()),
+        "size": pa.array([s.stop - s.start for _, s in sent], pa.int32()),
+        "grams": pa.array([pack(part.grams[s]) for _, s in sent], pa.binary()),
+        "target": pa.array([pack(target[s]) for _, s in sent], pa.binary()),
+        "background": pa.array([pack(background[s]) for _, s in sent], pa.binary())})
+
+
+def add_counts(rows: pa.Table) -> pa.Table:
+    """For each part, the sums over all parts for the grams that it has sent."""
+    sizes = rows["size"].to_pylist()
+
+    def column(name, kind):
+        return np.concatenate([unpack(x.as_py(), n, kind) for x, n in zip(rows[name], sizes)])
+
+    _, gram = np.unique(column("grams", np.uint64), return_inverse=True)
+    sums = {}
+    for name in ("target", "background"):
+        total = np.zeros(gram.max() + 1, dtype=np.int64)
+        np.add.at(total, gram, column(name, np.int64))
+        sums[name] = pa.array([pack(x) for x in np.split(total[gram], np.cumsum(sizes)[:-1])], pa.binary())
+    return pa.table({"part": rows["part"], "place": rows["place"], "size": rows["size"], **sums})
+
+
+def score_part(rows: pa.Table, sums: pa.Table) -> pa.Table:
+    """``(doc_id, n_tokens, score)`` of a part's documents."""
+    part, sums = Part(rows), sums.sort_by("place")
+    target, background = (
+        np.concatenate([unpack(x.as_py(), n.as_py(), np.int64) for x, n in zip(sums[name], sums["size"])])
+        for name in ("target", "background"))
+    return pa.table({"doc_id": part.ids, "n_tokens": pa.array(part.lengths),
+                     "score": pa.array(part.scores(target, background), mask=part.lengths == 0)})
 
 
 def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Mean loss difference per token of every document.
+    """Mean log ratio per token of the target's and the background's probability for every document.
 
     ``target`` holds the ids of the documents that are like what is wanted; all
-    documents make up the background. Returns ``(doc_id, n_tokens, score)``, one
-    row per input row: a token is a byte's symbol, and a positive score means
-    that the target model predicts the text better. Null and empty texts have no
-    tokens and a null score. Null and repeated ids in ``target`` change nothing.
+    documents make up the background. A document's own words are left out of both
+    models when it is scored, so that target documents have no advantage. Returns
+    ``(doc_id, n_tokens, score)``, one row per input row: tokens are words,
+    punctuation marks and the end of the text, case doesn't count, and a positive
+    score means that the target model predicts the text better. Texts without words
+    or marks, null ones included, have no tokens and a null score. Null and repeated
+    ids in ``target`` change nothing.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    wanted = target.select(F.col(id_col).alias("doc_id")).distinct().withColumn("chosen", F.lit(True))
-    # The target ids grow with the corpus: they are never broadcast.
-    marked = rows.join(wanted.hint("merge"), "doc_id", "left")
-    differences = spark.sparkContext.broadcast(loss_differences(gram_counts(marked, "text", "chosen")))
-
-    def run(batches):
-        table = differences.value
-        for batch in batches:
-            codes = [gram_codes(t.as_py()) for t in batch.column(1)]
-            scores = [float(table[c].mean(dtype=np.float64)) if len(c) else None for c in codes]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(c) for c in codes], pa.int64()), pa.array(scores, pa.float64())],
-                names=["doc_id", "n_tokens", "score"])
-
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {id_type}, n_tokens bigint, score double")
+    prepare_workers(spark)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.lower(F.col(text_col).cast("string")).alias("text"))
+    id_type = rows.schema["doc_id"].dataType
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(shuffle_partitions(spark), -(-size // PART_BYTES))
+    wanted = target.select(F.col(id_col).cast(id_type).alias("doc_id"), F.lit(None).cast("string").alias("text"))
+    # Rows without an id are dealt by their text.
+    part = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(parts)).cast("int")
+    dealt = rows.withColumn("wanted", F.lit(False)).union(
+        wanted.where("doc_id is not null").withColumn("wanted", F.lit(True))).withColumn("part", part)
+
+    places = parts // 2 + 1
+    counts = "target binary, background binary"
+    sent = dealt.groupBy("part").applyInArrow(
+        lambda rows: send_counts(rows, places), f"place int, part int, size int, grams binary, {counts}")
+    sums = sent.groupBy("place").applyInArrow(add_counts, f"part int, place int, size int, {counts}")
+    return dealt.groupBy("part").cogroup(sums.groupBy("part")).applyInArrow(
+        score_part, f"doc_id {id_type.simpleString()}, n_tokens bigint, score double")
 
 
 def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -191,3 +191,34 @@ def test_domain_score_prefers_texts_like_the_target(spark):
     assert rows[0].score is None and rows[1].n_tokens == 0 and len(rows) == len(texts)
     assert min(rows[i].score for i in range(n + 20, n + 40)) > max(rows[i].score for i in range(n + 40, n + 80))
     assert {r.score for r in domain.score_documents(documents(spark, texts), wanted.limit(0)).collect()} == {None, 0.0}
+
+
+def test_domain_score_tells_words_apart_that_share_their_letters(spark):
+    # Made up for the test: both kinds of text have the same letters in words of one length.
+    rng = random.Random(2)
+    words = ["".join(rng.choices("aeiourstln", k=5)) for _ in range(400)]
+    numbers = ["1975", "2024"]
+    texts = [" ".join([*rng.choices(words[i % 2::2], k=50), numbers[i % 2]]) for i in range(120)]
+    wanted = spark.createDataFrame([(i,) for i in range(0, 60, 2)], "doc_id bigint")
+    rows = {r.doc_id: r for r in domain.score_documents(documents(spark, [*texts, None]), wanted).collect()}
+    assert len(rows) == 121 and {rows[i].n_tokens for i in range(120)} == {52}
+    assert min(rows[i].score for i in range(60, 120, 2)) > 0 > max(rows[i].score for i in range(61, 120, 2))
+
+
+def test_domain_scores_match_a_plain_count(spark):
+    texts = ["a b a", "b a, c", "c", "", "a b", "漢字 b"]
+    chosen, tokens = {0, 2, 4}, [re.findall(r"[a-z]|,|[漢字]", t) for t in texts]
+    tokens = [[*t, "end"] if t else [] for t in tokens]
+    rows = domain.score_documents(documents(spark, texts), spark.createDataFrame([(i,) for i in chosen], "doc_id int"))
+    for r in rows.collect():
+        def count(gram, among):
+            return sum(tuple(([t[-1], *t])[i + 2 - len(gram):i + 2]) == gram for d, t in enumerate(tokens)
+                       if d in among and d != r.doc_id for i in range(len(t)))
+
+        everyone, own, logs = set(range(len(texts))), tokens[r.doc_id], []
+        for a, b in zip([*own[-1:], *own], own):
+            sizes = [sum(len(tokens[d]) for d in s if d != r.doc_id) for s in (chosen, everyone)]
+            one = (count((b,), chosen) + 1) / (count((b,), everyone) * sizes[0] / sizes[1] + 1)
+            share = count((a,), chosen) / max(count((a,), everyone), 1)
+            logs.append(np.log((count((a, b), chosen) + one) / (count((a, b), everyone) * share + 1)))
+        assert r.n_tokens == len(own) and r.score == (pytest.approx(np.mean(logs)) if own else None)
