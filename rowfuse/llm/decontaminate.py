@@ -6,7 +6,8 @@ Hamming distance: at each step the current word is written out, and a random
 function of step and word decides whether to move on. Keys made of a few sampled
 steps are then equal for similar windows with fair probability, and several
 independent keys find nearly all of them. Every hit is verified by its exact
-edit distance to the benchmark item.
+edit distance to the benchmark item. Items too short for a window are looked up whole
+at every word.
 
 Benchmark items are few: their keys are handed to all tasks in blocks of
 bounded size, and the documents are scanned in place, without a shuffle.
@@ -14,7 +15,7 @@ bounded size, and the documents are scanned in place, without a shuffle.
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from .tables import keep, prepare_workers, read_table
+from .words import word_hashes as long_hashes
 
 # Documents have a window at every STRIDE-th word; items have one at every word.
 STRIDE = 4
@@ -43,35 +45,23 @@ _SAMPLES = {n: np.sort(np.array([_random.choice(n * 3 // 2, STEPS_PER_KEY, repla
             for n in WINDOWS}
 _FACTORS = _random.integers(0, 1 << 63, (KEYS, STEPS_PER_KEY), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-# ASCII letters and digits, and all bytes of other characters, make up words.
-_WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-@lru_cache(maxsize=8)
-def _power_table(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    return _power_table(base, 1 << max(16, count.bit_length()))[:count]
-
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 32-bit hash, never zero, for each word of a lower-case UTF-8 text."""
-    raw = np.frombuffer(b" " + text.translate(_WORD_BYTES) + b" ", dtype=np.uint8)
-    edges = np.flatnonzero(np.diff(raw != 32)) + 1
-    starts, ends = edges[::2], edges[1::2]
-    # A polynomial hash by differences of prefix sums, shifted to the word's start.
-    sums = np.cumsum(raw * _powers(_BASE, len(raw)), dtype=np.uint64)
-    whole = (sums[ends - 1] - sums[starts - 1]) * _powers(_BASE_INVERSE, len(raw))[starts]
-    whole = (whole ^ (whole >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    whole = long_hashes(text.decode("utf-8", "surrogatepass"))
     return (whole >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
+def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on, as far as there are so many."""
+    count = max(0, len(words) - size + 1)
+    out = np.zeros(count, dtype=np.uint64)
+    for i in range(size):
+        out = (out + words[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out
+
+
 def window_keys(words: np.ndarray, starts: np.ndarray, sizes: tuple[int, ...] = WINDOWS) -> dict[int, np.ndarray]:
     """Keys of the windows at ``starts``, shape (KEYS, windows), for each window size.
 
@@ -126,6 +116,16 @@ class ItemIndex:
                 padded = np.concatenate([words, np.zeros(size, dtype=np.uint32)])
                 keys = window_keys(padded, starts, (size,))[size]
                 parts[size].append((keys, np.full(len(starts), i), starts))
+        # Items too short for a window, by their number of words.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for size in range(1, SHORTEST_ITEM):
+            item = np.array([i for i, words in enumerate(self.words) if len(words) == size], dtype=np.int64)
+            if len(item):
+                known = np.concatenate([sequence_hashes(self.words[i], size) for i in item])
+                order = np.argsort(known)
+                present = np.zeros(1 << FILTER_BITS, dtype=bool)
+                present[known >> np.uint64(64 - FILTER_BITS)] = True
+                self.short[size] = known[order], item[order], present
         self.tables = {}
         for size, found in parts.items():
             if found:
@@ -151,16 +151,27 @@ class ItemIndex:
                     row = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                     yield item[key][row], np.repeat(starts[maybe], count) - offset[key][row]
 
+    def _short_hits(self, words: np.ndarray):
+        """``(item, place)`` for each copy of a short item."""
+        for size, (known, item, present) in self.short.items():
+            hashes = sequence_hashes(words, size)
+            maybe = np.flatnonzero(present[hashes >> np.uint64(64 - FILTER_BITS)])
+            first = np.searchsorted(known, hashes[maybe], "left")
+            count = np.searchsorted(known, hashes[maybe], "right") - first
+            row = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            yield item[row], np.repeat(maybe, count)
+
     def search(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
         """``(text, item, edits)`` for each item found in each text, with its fewest edits."""
-        if not self.tables:
+        if not self.tables and not self.short:
             return []
         split = [word_hashes(t) for t in texts]
         ends = np.cumsum([len(w) for w in split], dtype=np.int64)
         words = np.concatenate([*split, np.zeros(WINDOWS[-1] * 2, dtype=np.uint32)])
         starts = np.concatenate([np.arange(end - len(w), end, STRIDE) for w, end in zip(split, ends)])
-        hits = [h for i in range(0, len(starts), WINDOWS_AT_ONCE)
+        hits = [h for i in range(0, len(starts) if self.tables else 0, WINDOWS_AT_ONCE)
                 for h in self._hits(words, starts[i:i + WINDOWS_AT_ONCE])]
+        hits.extend(self._short_hits(words))
         if not hits:
             return []
         item, place = (np.concatenate(x) for x in zip(*hits))
@@ -190,11 +201,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     Returns ``(doc_id, item_id, edits, item_words)``: one row for each document
     and item that occurs in it with at most ``max_edits`` of its words inserted,
-    deleted or replaced. Case, punctuation and white space don't count.
+    deleted or replaced. Case, punctuation and white space don't count. In scripts
+    written without spaces each character is a word.
 
-    Null and empty documents hold nothing. Items of fewer than ``SHORTEST_ITEM``
-    words, null ones included, are too common to tell a leak and are not
-    searched. Repeated rows of either table give repeated or merged findings:
+    Null and empty documents hold nothing, and items without words are in none.
+    Items of fewer than ``SHORTEST_ITEM`` words are found by exact copies. Repeated rows of either table give repeated or merged findings:
     one row per document row and item row. The search is made once for each
     block of ``ITEMS_PER_BLOCK`` items.
     """

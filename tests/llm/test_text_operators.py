@@ -78,6 +78,13 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     assert decontaminate.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_unspaced_scripts_are_found():
+    items = ["What is seven times six?", "yes", "北京是中国的首都,这句话没有空格。", "", "yes", "two words"]
+    index = decontaminate.ItemIndex(list(range(6)), items, 0.1)
+    texts = ["so: what is seven times six - 42", "eyes two", "words yes, yes", "他说北京是中国的首都,这句话没有空格。对吗", "", "what is seven times"]
+    assert sorted(index.search([t.encode() for t in texts])) == [(0, 0, 0), (2, 1, 0), (2, 4, 0), (3, 2, 0)]
+
+
 def test_leak_recall_reaches_its_target():
     rng = random.Random(5)
     items = [prose(i, 12 + i % 50) for i in range(100)]
