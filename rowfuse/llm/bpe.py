@@ -34,6 +34,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 # Bounds of what a worker keeps in its tables.
 KNOWN_RUNS, KNOWN_ARCS = 250_000, 600_000
+# Longer runs, such as encoded files, hardly come twice and are not kept.
+LONGEST_KNOWN_RUN = 64
 
 
 def byte_symbols() -> list[str]:
@@ -217,6 +219,8 @@ class _Known(dict):
         self.old: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, run: str) -> tuple[int, ...]:
+        if len(run) > LONGEST_KNOWN_RUN:
+            return self.encode(run)
         if len(self) >= KNOWN_RUNS:
             self.old = dict(self)
             self.clear()
