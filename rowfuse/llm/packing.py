@@ -12,14 +12,17 @@ taken apart, and their pieces are packed again together with those of other task
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
-from .bpe import load_tokenizer, read_vocabulary
+from .bpe import WordTokenizer, read_vocabulary
 from .tables import keep, prepare_workers, read_table
 
 SEQUENCE_LENGTH = 2048
@@ -30,6 +33,24 @@ PIECES_PER_TASK = 100_000
 ROUNDS = 3
 
 
+class LibraryTokenizer(WordTokenizer):
+    """Encodes words never seen before by the ``tokenizers`` library, which is faster at these."""
+
+    def __init__(self, description: str):
+        super().__init__(description)
+        self.model = Tokenizer.from_str(description).model
+
+    def _encode_word(self, word: str) -> tuple[int, ...]:
+        symbols = "".join([self.inner[b] for b in word.encode("utf-8", "surrogatepass")])
+        return tuple([token.id for token in self.model.tokenize(symbols)])
+
+
+@lru_cache(maxsize=1)
+def load_tokenizer(description: str) -> LibraryTokenizer:
+    """One tokenizer per worker process, kept from task to task."""
+    return LibraryTokenizer(description)
+
+
 def token_pieces(docs: DataFrame, length: int = SEQUENCE_LENGTH, id_col: str = "doc_id", text_col: str = "text",
                  vocabulary_dir: str | None = None) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: every document's ids, cut at ``length``.
