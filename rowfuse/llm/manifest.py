@@ -144,8 +144,8 @@ def build_manifest(leaves: DataFrame) -> DataFrame:
     prepare_workers(leaves.sparkSession)
     columns = leaves.columns
     # Names of its own keep the columns of the tree apart from those of the caller.
-    rows = leaves.select(F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("tree"),
-                         F.col("leaf").alias("node"), "doc_id", F.struct(*columns).alias("row"))
+    rows = keep(leaves.select(F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("tree"),
+                         F.col("leaf").alias("node"), "doc_id", F.struct(*columns).alias("row")), "leaves")
     ordered = with_ordinal(rows, ["tree", "doc_id", "node"], "ordinal").select("tree", "node", "row", "ordinal")
     trees = keep(ordered.groupBy("tree").agg(F.min("ordinal").alias("first"), F.count("*").alias("size")), "trees")
     by_source = _grow(ordered.join(trees, "tree").select(
