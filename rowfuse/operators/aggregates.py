@@ -22,31 +22,35 @@ def collapse_panel(
     """One row per ``key``: means of numeric columns, one random pick per categorical.
 
     Means skip null and NaN (infinities propagate; an empty group gives null).
-    Each categorical column takes the non-null value of the row with the
-    smallest seeded draw, salted by the column name, so picks are uniform
-    and independent per column. Repeated rows are counted first: each column's
-    draw is an exponential race that a row with c copies wins c times as
-    often. All steps are partial aggregates, so a key that
-    holds a large share of the rows is reduced map-side. Output order: key,
-    numeric means in table order, then the picks in ``categorical`` order.
+    Each categorical column takes one of the group's non-null values, repeated
+    rows counting, independently of the other columns. Rows are first summed up
+    by key and combination of categorical values; each column's draw is then an
+    exponential race among a key's combinations, which one of c rows wins c times
+    as often. Both steps are partial aggregates, so a key that holds a large share
+    of the rows is reduced map-side, and the shuffle carries one row per key and
+    combination. Output order: key, numeric means in table order, then the picks
+    in ``categorical`` order.
     """
     skip = set(drop or []) | {key} | set(categorical)
     numeric = [
         f.name for f in df.schema.fields
         if f.name not in skip and isinstance(f.dataType, _NUMERIC)
     ]
-    row_id = [qcol(c) for c in df.columns]
-    copies = F.col("_copies")
-    aggs: list[Column] = []
-    for c in numeric:
+    group = [qcol(key).alias("_key"), *[qcol(c).alias(f"_c{i}") for i, c in enumerate(categorical)]]
+    sums: list[Column] = []
+    for i, c in enumerate(numeric):
         x = qcol(c).cast("double")
-        valid = F.when(~F.isnan(x), copies)
-        aggs.append((F.sum(x * valid) / F.sum(valid)).alias(c))
-    for c in categorical:
-        draw = F.when(qcol(c).isNotNull(), -F.log(seeded_uniform(seed, f"pick:{c}", *row_id)) / copies)
-        aggs.append(F.min_by(qcol(c), draw).alias(c))
-    counted = df.groupBy(*row_id).agg(F.count(F.lit(1)).alias("_copies"))
-    return counted.groupBy(qcol(key)).agg(*aggs).select(*[qcol(c) for c in [key, *numeric, *categorical]])
+        valid = F.when(~F.isnan(x), x)
+        sums += [F.sum(valid).alias(f"_s{i}"), F.count(valid).alias(f"_n{i}")]
+    combined = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"), *sums)
+    values = ["_key", *[f"_c{i}" for i in range(len(categorical))]]
+    means = [(F.sum(f"_s{i}") / F.sum(f"_n{i}")).alias(c) for i, c in enumerate(numeric)]
+    picks = []
+    for i, c in enumerate(categorical):
+        draw = -F.log(seeded_uniform(seed, f"pick:{c}", *values)) / F.col("_rows")
+        picks.append(F.min_by(f"_c{i}", F.when(F.col(f"_c{i}").isNotNull(), draw)).alias(c))
+    return combined.groupBy("_key").agg(*means, *picks).select(
+        F.col("_key").alias(key), *[qcol(c) for c in [*numeric, *categorical]])
 
 
 def check_unique_key(df: DataFrame, keys: list[str]) -> DataFrame:
