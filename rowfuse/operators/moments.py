@@ -53,6 +53,15 @@ class Moments:
         return np.clip(r, -1.0, 1.0)
 
 
+def merge_moments(parts: list[Moments]) -> Moments:
+    """The moments of all parts' rows together."""
+    n = sum(m.n for m in parts)
+    mean = sum(m.n * m.mean for m in parts) / n
+    cross = sum(m.cross + m.n * np.outer(m.mean - mean, m.mean - mean) for m in parts)
+    return Moments(parts[0].columns, n, mean, cross, np.min([m.low for m in parts], axis=0),
+                   np.max([m.high for m in parts], axis=0))
+
+
 _CELL_SCHEMA = T.StructType(
     [
         T.StructField("g", T.StringType()),

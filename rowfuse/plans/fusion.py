@@ -2,41 +2,51 @@
 
 ``fuse`` runs the whole chain on any two prepared tables: resample the
 right table to the left's size, align its columns to the left's by
-association over position-paired rows, train one autoencoder per side,
-embed every row, match rows one-to-one greedily, and attach the right
-side's columns through the matched right row.
+association over position-paired rows, train one autoencoder per side (or
+one for both), embed every row, match rows one-to-one greedily, and attach
+the right side's columns through the matched right row.
+
+The fusion of the spending panel with the patients is fitted once and saved:
+scaling, levels, column order, encoders and the scored patients. Every job on
+it loads the saved model, and so can a later run that brings new persons.
 """
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..core import qcol, scratch_path, with_ordinal
-from ..operators.association import Alignment, align, positional_mean
+from ..core import checkpoint, qcol, scratch_path, seeded_hash, with_ordinal, work_dir
+from ..operators.association import align, positional_mean
+from ..operators.cleaning import drop_nonfinite_rows
 from ..operators.embedding import (
     EMBEDDING,
-    EncoderTraining,
     RowEncoder,
     reconstruction_report,
     train_row_encoder,
+    train_shared_encoder,
 )
-from ..operators.features import fit_standardizer
+from ..operators.features import DummyEncoding, Standardizer, fit_standardizer
 from ..operators.matching import greedy_match
 from ..operators.metrics import auc_by_group, classification_report, confusion_counts
 from ..operators.models import CANDIDATES, best_candidate, cross_validate, ensemble_score
-from ..operators.moments import moments_of
+from ..operators.moments import moments, moments_of
 from ..operators.sampling import kfold_assign, resample_to_size
 from ..operators.stats import l1_logistic, ols_from_moments, ols_table
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from .prepare import (
+    PanelPreparation,
     Prepared,
     clean_cross_section,
+    collapse_persons,
     fit_cross_section,
+    fit_panel,
     prepare_panel_table,
     prepare_survey_table,
 )
@@ -44,34 +54,37 @@ from .prepare import (
 
 @dataclass
 class FusionModel:
-    """What a fusion learns from its two tables: column alignment and row encoders."""
+    """What a fusion learns from its two tables: the columns' order and row encoders.
+
+    ``before`` and ``after`` are the mean associations of columns at equal places
+    in the tables' own order and in that of the encoders.
+    """
 
     left_id: str
     right_id: str
-    alignment: Alignment
     before: float
     after: float
-    left_training: EncoderTraining
-    right_training: EncoderTraining
-    left_vectors: DataFrame   # left id, vec_id, encoded_vector
+    left_encoder: RowEncoder
+    right_encoder: RowEncoder
+
+    def left_vectors(self, left: DataFrame) -> DataFrame:
+        """Embedded left rows, ``vec_id`` numbering them by id; written, so that runs share them."""
+        columns = [qcol(c) for c in self.left_encoder.features]
+        numbered = with_ordinal(left.select(qcol(self.left_id), *columns), [self.left_id], "vec_id")
+        return checkpoint(self.left_encoder.encode(numbered, [self.left_id, "vec_id"]))
 
     def right_vectors(self, sample: DataFrame) -> DataFrame:
         """Embedded right rows; ``draw`` numbers them."""
-        return self.right_training.encoder.encode(sample.withColumn("vec_id", F.col("draw")),
-                                                  [self.right_id, "vec_id"])
-
-    def match(self, sample: DataFrame) -> DataFrame:
-        """One-to-one matches of all left rows with the right rows of ``sample``:
-        left id, draw, right_row_id, matched_index, distance."""
-        right = self.right_vectors(sample)
-        matches = greedy_match(self.left_vectors, right, id_col="vec_id", vec_col="encoded_vector",
-                               order_cols=[], dim=EMBEDDING).matches
-        return self.name_rows(matches, right)
-
-    def name_rows(self, matches: DataFrame, right: DataFrame) -> DataFrame:
+        return checkpoint(self.right_encoder.encode(sample.withColumn("vec_id", F.col("draw")),
+                                                    [self.right_id, "vec_id"]))
+
+    def match(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """One-to-one matches of embedded rows: left id, draw, right_row_id, matched_index, distance."""
+        return self.name_rows(greedy_match(left, right, order_cols=[], dim=EMBEDDING).matches, left, right)
+
+    def name_rows(self, matches: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
         return (
-            matches.join(self.left_vectors.select(F.col("vec_id").alias("left_vec_id"), qcol(self.left_id)),
-                         "left_vec_id")
+            matches.join(left.select(F.col("vec_id").alias("left_vec_id"), qcol(self.left_id)), "left_vec_id")
             .join(right.select(F.col("vec_id").alias("right_vec_id"),
                                qcol(self.right_id).alias("right_row_id")), "right_vec_id")
             .select(qcol(self.left_id), F.col("right_vec_id").alias("draw"), "right_row_id", "matched_index",
@@ -83,7 +96,6 @@ class FusionModel:
 class Fusion:
     matched: DataFrame        # left id, draw, right row id, matched_index, distance
     model: FusionModel
-    right_sample: DataFrame   # right rows with ``draw``
 
 
 def association_matrix(left: DataFrame, right: DataFrame, left_id: str, right_order: str,
@@ -105,37 +117,36 @@ def association_matrix(left: DataFrame, right: DataFrame, left_id: str, right_or
 
 def learn_fusion(left: DataFrame, left_id: str, left_features: list[str],
                  right: DataFrame, right_id: str, right_features: list[str], sample: DataFrame,
-                 seed: int = 42, encoder_options: dict | None = None) -> FusionModel:
-    """Align the right columns to the left ones and train an encoder per side."""
+                 seed: int = 42, encoder_options: dict | None = None, shared: bool = False) -> FusionModel:
+    """Align the right columns to the left ones and train an encoder per side, or one for both."""
     opts = encoder_options or {}
     mat = association_matrix(left, sample, left_id, "draw", left_features, right_features)
-    al = align(mat, left_features, right_features)
-    # The two encoders are independent jobs; train them side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        lt = pool.submit(train_row_encoder, left, left_id, left_features, seed, **opts)
-        rt = pool.submit(train_row_encoder, right, right_id, al.order, seed, **opts)
-        left_train, right_train = lt.result(), rt.result()
-    numbered = with_ordinal(left.select(qcol(left_id), *[qcol(c) for c in left_features]), [left_id], "vec_id")
-    return FusionModel(
-        left_id, right_id, al, positional_mean(mat, left_features, right_features, right_features),
-        positional_mean(mat, left_features, right_features, al.order), left_train, right_train,
-        left_train.encoder.encode(numbered, [left_id, "vec_id"]))
+    order = align(mat, left_features, right_features).order
+    if shared:
+        encoders = train_shared_encoder(left, left_id, left_features, right, right_id, order, seed, **opts)[:2]
+    else:
+        # The two encoders are independent jobs; train them side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            sides = [(left, left_id, left_features), (right, right_id, order)]
+            encoders = list(pool.map(lambda side: train_row_encoder(*side, seed, **opts).encoder, sides))
+    return FusionModel(left_id, right_id, positional_mean(mat, left_features, right_features, right_features),
+                       positional_mean(mat, left_features, right_features, order), *encoders)
 
 
 def fuse(
     left: DataFrame, left_id: str, left_features: list[str],
     right: DataFrame, right_id: str, right_features: list[str],
-    seed: int = 42, resample: bool = True, encoder_options: dict | None = None,
+    seed: int = 42, resample: bool = True, encoder_options: dict | None = None, shared: bool = False,
 ) -> Fusion:
     """Keyless fusion of ``left`` and ``right`` (see module docstring)."""
     if resample:
         sample = resample_to_size(right, left.count(), seed, order_cols=[right_id])
     else:
         sample = with_ordinal(right, [right_id], "draw")
-    sample = sample.persist()
+    sample = checkpoint(sample)
     model = learn_fusion(left, left_id, left_features, right, right_id, right_features, sample, seed,
-                         encoder_options)
-    return Fusion(model.match(sample), model, sample)
+                         encoder_options, shared)
+    return Fusion(model.match(model.left_vectors(left), model.right_vectors(sample)), model)
 
 
 # ---------------------------------------------------------------------------
@@ -167,31 +178,108 @@ def risk_side(spark: SparkSession, tables_dir: str, candidates: list[str] | None
 
 
 @dataclass
-class PanelRiskFusion:
-    left: Prepared
-    right: Prepared
-    fusion: Fusion
+class PanelRiskModel:
+    """A fitted fusion of panel persons with patients.
+
+    ``patients`` holds the prepared patients: patient_id, features with the risk score, and label.
+    """
+
+    preparation: PanelPreparation
+    patients: DataFrame
+    fusion: FusionModel
+
+    def save(self, path: str) -> None:
+        """Write the model into an empty folder; its description comes last and marks it whole."""
+        spark = self.patients.sparkSession
+        self.patients.write.parquet(f"{path}/patients")
+        self.fusion.left_encoder.save(spark, f"{path}/left")
+        self.fusion.right_encoder.save(spark, f"{path}/right")
+        state = {"scaler": asdict(self.preparation.scaler), "encoding": asdict(self.preparation.encoding),
+                 "fusion": [self.fusion.left_id, self.fusion.right_id, self.fusion.before, self.fusion.after]}
+        spark.createDataFrame([(json.dumps(state),)], "state string").write.parquet(f"{path}/state")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "PanelRiskModel":
+        state = json.loads(spark.read.parquet(f"{path}/state").first()[0])
+        return PanelRiskModel(
+            PanelPreparation(Standardizer(**state["scaler"]), DummyEncoding(**state["encoding"])),
+            spark.read.parquet(f"{path}/patients"),
+            FusionModel(*state["fusion"], *[RowEncoder.load(spark, f"{path}/{side}") for side in ("left", "right")]))
+
+    def fuse(self, persons: DataFrame, seed: int = 42, always: bool = False) -> DataFrame:
+        """Match prepared persons with as many patients, drawn anew by ``seed``; see ``resample_to_size``."""
+        return self.fusion.match(self.fusion.left_vectors(persons), self.draw_patients(persons.count(), seed, always))
+
+    def draw_patients(self, n: int, seed: int = 42, always: bool = False) -> DataFrame:
+        """Embedded patients, ``n`` of them."""
+        return self.fusion.right_vectors(resample_to_size(self.patients, n, seed, ["patient_id"], always))
+
+
+def fit_panel_risk(persons: DataFrame, patients: DataFrame, seed: int = 42,
+                   encoder_options: dict | None = None) -> PanelRiskModel:
+    """Fit the fusion of collapsed persons with prepared patients."""
+    prep = fit_panel(persons)
+    left = prep.transform(persons)
+    features = [c for c in patients.columns if c not in ("patient_id", "label")]
+    sample = checkpoint(resample_to_size(patients, persons.count(), seed, order_cols=["patient_id"]))
+    fusion = learn_fusion(left, "zper", prep.features, patients, "patient_id", features, sample, seed, encoder_options)
+    return PanelRiskModel(prep, patients, fusion)
+
+
+def clean_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collapse_persons(drop_nonfinite_rows(read_table(spark, tables_dir, "spend_panel")))
 
 
-def panel_risk_fusion(spark: SparkSession, tables_dir: str, candidates: list[str] | None = None,
-                      seed: int = 42, encoder_options: dict | None = None) -> PanelRiskFusion:
-    left = prepare_panel_table(read_table(spark, tables_dir, "spend_panel"), seed)
-    left_data = left.data.persist()
-    right = risk_side(spark, tables_dir, candidates, seed)
-    right_data = right.data.persist()
-    fusion = fuse(left_data, "zper", left.features, right_data, "patient_id", right.features, seed,
-                  True, encoder_options)
-    return PanelRiskFusion(
-        Prepared(left_data, left.row_id, left.features, left.targets),
-        Prepared(right_data, right.row_id, right.features, right.targets), fusion)
+def _versioned_folder(spark: SparkSession, tables_dir: str, label: str, names: list[str]) -> str:
+    """A folder of the working folder named for the tables' files, their sizes and times of change."""
+    files = None
+    for name in names:
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+            table_path(tables_dir, name)).select("path", "length", "modificationTime")
+        files = listed if files is None else files.unionAll(listed)
+    version = files.agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+    return f"{work_dir(spark)}/{label}-{version & (1 << 64) - 1:016x}"
+
+
+def _load_or(load, make):
+    """What ``load`` reads, or what ``make`` returns where nothing has been saved yet."""
+    try:
+        return load()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return make()
+
+
+def scored_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared patients with their risk score, saved when first asked for."""
+    path = _versioned_folder(spark, tables_dir, "patients", ["risk_patients"])
+
+    def make() -> DataFrame:
+        risk_side(spark, tables_dir).data.write.parquet(path)
+        return spark.read.parquet(path)
+
+    return _load_or(lambda: spark.read.parquet(path), make)
+
+
+def saved_panel_risk(spark: SparkSession, tables_dir: str, persons: DataFrame) -> PanelRiskModel:
+    """The fusion of all ``persons`` of these tables, fitted and saved when first asked for."""
+    path = _versioned_folder(spark, tables_dir, "panel-risk", ["spend_panel", "risk_patients"])
+
+    def make() -> PanelRiskModel:
+        fit_panel_risk(persons, scored_patients(spark, tables_dir)).save(path)
+        return PanelRiskModel.load(spark, path)
+
+    return _load_or(lambda: PanelRiskModel.load(spark, path), make)
 
 
 def fuse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match every person of the panel to a distinct resampled patient and attach
     the patient's label and risk score."""
-    run = panel_risk_fusion(spark, tables_dir)
-    right = run.right.data.select(F.col("patient_id").alias("right_row_id"), "label", "risk_score")
-    return run.fusion.matched.join(right, "right_row_id").select(
+    persons = clean_persons(spark, tables_dir)
+    model = saved_panel_risk(spark, tables_dir, persons)
+    patients = model.patients.select(F.col("patient_id").alias("right_row_id"), "label", "risk_score")
+    return model.fuse(model.preparation.transform(persons)).join(patients, "right_row_id").select(
         "zper", "draw", F.col("right_row_id").alias("patient_id"), "matched_index", "distance",
         F.col("label").alias("heart_attack_risk"), "risk_score",
     )
@@ -200,48 +288,59 @@ def fuse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 REGRESSION_TARGETS = ["log_total", "log_component"]
 
 
-def regress_matched(run: PanelRiskFusion, matched: DataFrame) -> DataFrame:
-    """Least squares of each left target on left features and borrowed right columns."""
+def with_borrowed(persons: DataFrame, matched: DataFrame, patients: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Persons with the columns borrowed from their matched patients, and those columns' names."""
     borrowed = BORROWED + ["risk_score"]
-    missing = [c for c in borrowed if c not in run.right.features]
+    missing = [c for c in borrowed if c not in patients.columns]
     if missing:
         raise ValueError(f"columns to borrow are missing from the right table: {missing}")
-    right = run.right.data.select(F.col("patient_id").alias("right_row_id"),
-                                  *[qcol(c).alias(f"r_{c}") for c in borrowed])
-    feats = list(run.left.features) + [f"r_{c}" for c in borrowed]
-    data = matched.join(right, "right_row_id").join(run.left.data, "zper").select(
-        *[qcol(c) for c in feats + REGRESSION_TARGETS]).persist()
+    right = patients.select(F.col("patient_id").alias("right_row_id"), *[qcol(c).alias(f"r_{c}") for c in borrowed])
+    names = [f"r_{c}" for c in borrowed]
+    return matched.select("zper", "right_row_id").join(right, "right_row_id").join(persons, "zper"), names
+
+
+def regress_matched(model: PanelRiskModel, persons: DataFrame, matched: DataFrame) -> DataFrame:
+    """Least squares of each left target on left features and borrowed right columns."""
+    data, borrowed = with_borrowed(persons, matched, model.patients)
+    feats = model.preparation.features + borrowed
+    # One pass serves both targets.
+    found = moments_of(data.select(*[qcol(c) for c in feats + REGRESSION_TARGETS]), feats + REGRESSION_TARGETS)
     out = None
     for target in REGRESSION_TARGETS:
-        fit = ols_from_moments(moments_of(data.select(*[qcol(c) for c in feats + [target]]), feats + [target]),
-                               feats, target)
-        table = ols_table(data.sparkSession, fit, ["const"] + feats).select(F.lit(target).alias("target"), "*")
+        table = ols_table(data.sparkSession, ols_from_moments(found, feats, target), ["const"] + feats).select(
+            F.lit(target).alias("target"), "*")
         out = table if out is None else out.unionByName(table)
-    data.unpersist()
     return out
 
 
 def augmented_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares of each left target on left features plus borrowed right
     columns and the risk score, over all matched rows (in-sample)."""
-    run = panel_risk_fusion(spark, tables_dir)
-    return regress_matched(run, run.fusion.matched)
+    persons = clean_persons(spark, tables_dir)
+    model = saved_panel_risk(spark, tables_dir, persons)
+    prepared = model.preparation.transform(persons)
+    return regress_matched(model, prepared, model.fuse(prepared))
 
 
 def fusion_uncertainty(spark: SparkSession, tables_dir: str, runs: int = 5) -> DataFrame:
     """How far the augmented regression depends on which patients were drawn and matched.
 
     Every run draws the patients anew, matches and regresses; columns, encoders and risk
-    score are those of the first. Estimates are pooled by Rubin's rules from the table that
-    holds those of every run.
+    score are those of the saved fusion. Estimates are pooled by Rubin's rules from the
+    table that holds those of every run.
     """
-    fused = panel_risk_fusion(spark, tables_dir)
-    persons = fused.left.data.count()
+    persons = clean_persons(spark, tables_dir)
+    model = saved_panel_risk(spark, tables_dir, persons)
+    prepared = model.preparation.transform(persons)
+    left, n = model.fusion.left_vectors(prepared), persons.count()
     path = scratch_path(spark, "fusion-runs")
-    for run in range(runs):
-        sample = resample_to_size(fused.right.data, persons, 42 + run, order_cols=["patient_id"], always=True)
-        regress_matched(fused, fused.fusion.model.match(sample.persist())).write.parquet(f"{path}/run={run}")
-        sample.unpersist()
+
+    def one_run(run: int) -> None:
+        matched = model.fusion.match(left, model.draw_patients(n, 42 + run, always=True))
+        regress_matched(model, prepared, matched).write.parquet(f"{path}/run={run}")
+
+    with ThreadPoolExecutor(max_workers=runs) as pool:
+        list(pool.map(one_run, range(runs)))
     within, between = F.avg(F.col("std_error") * F.col("std_error")), F.var_samp("estimate")
     return spark.read.parquet(path).groupBy("target", "term").agg(
         F.avg("estimate").alias("estimate"), within.alias("within_var"), between.alias("between_var"),
@@ -306,34 +405,29 @@ def reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_and_rematch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split survey columns into halves, fuse them back without the key and
-    report the share of rows rejoined to their true partner."""
+    """Split survey columns into halves, fuse them back without the key and report the
+    share of rows rejoined to their true partner, with separate encoders and a shared one."""
     halves = prepare_survey_table(read_table(spark, tables_dir, "survey_waves"))
     # Measures are on very different scales (assets against counts); z-score
     # every feature so no single column dominates the embeddings.
     feats = halves.left + halves.right
-    data = fit_standardizer(halves.prepared.data, feats).transform(halves.prepared.data).persist()
+    data = checkpoint(fit_standardizer(halves.prepared.data, feats).transform(halves.prepared.data))
     left = data.select("hhidpn", *[qcol(c) for c in halves.left])
     # The right half is reordered by a seeded hash so position cannot reveal the partner.
-    right = data.select(F.col("hhidpn").alias("true_id"), *[qcol(c) for c in halves.right]).withColumn(
-        "right_key", F.xxhash64(F.lit(7), F.col("true_id")))
-    fusion = fuse(left, "hhidpn", halves.left, right, "right_key", halves.right, resample=False)
+    right = data.select(F.xxhash64(F.lit(7), F.col("hhidpn")).alias("right_key"), *[qcol(c) for c in halves.right])
     n = data.count()
-    scored = fusion.matched.join(
-        right.select(F.col("right_key").alias("right_row_id"), "true_id"), "right_row_id")
-    return scored.agg(
-        F.lit(n).cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("matched"),
-        F.sum((F.col("true_id") == F.col("hhidpn")).cast("int")).cast("long").alias("correct"),
-        F.avg("distance").alias("mean_distance"),
-    ).select(
-        "rows", "matched", "correct",
-        (F.col("correct") / F.col("rows")).alias("recovery_rate"),
-        (F.lit(1.0) / F.col("rows")).alias("chance_rate"),
-        "mean_distance",
-        F.lit(fusion.model.before).alias("alignment_before"),
-        F.lit(fusion.model.after).alias("alignment_after"),
-    )
+    reports = []
+    for encoder in ("separate", "shared"):
+        fusion = fuse(left, "hhidpn", halves.left, right, "right_key", halves.right, resample=False,
+                      shared=encoder == "shared")
+        true_pair = F.col("right_row_id") == F.xxhash64(F.lit(7), F.col("hhidpn"))
+        reports.append(fusion.matched.agg(
+            F.lit(encoder).alias("encoder"), F.lit(n).cast("long").alias("rows"),
+            F.count(F.lit(1)).alias("matched"), F.count_if(true_pair).alias("correct"),
+            (F.count_if(true_pair) / n).alias("recovery_rate"), F.lit(1.0 / n).alias("chance_rate"),
+            F.avg("distance").alias("mean_distance"), F.lit(fusion.model.before).alias("alignment_before"),
+            F.lit(fusion.model.after).alias("alignment_after")))
+    return reports[0].unionAll(reports[1])
 
 
 def baseline_models(spark: SparkSession, tables_dir: str) -> DataFrame:

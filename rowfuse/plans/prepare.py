@@ -60,17 +60,29 @@ class Prepared:
         return self.data.select(self.row_id, *self.features)
 
 
-def prepare_panel_table(panel: DataFrame, seed: int = 42) -> Prepared:
-    """Clean, collapse per person, derive flags and logs, scale, recode, encode.
+@dataclass
+class PanelPreparation:
+    """Fitted state of the panel preparation, reusable for persons who come later."""
 
-    Rows with any missing or non-finite value are dropped first (every
-    column counts). Flags and logs are derived after averaging and before
-    scaling; age and log income stay unscaled. Outcome columns are removed
-    from the features and the targets kept beside them.
+    scaler: Standardizer
+    encoding: DummyEncoding
+
+    @property
+    def features(self) -> list[str]:
+        return PANEL_SCALED + PANEL_UNSCALED + self.encoding.dummy_names()
+
+    def transform(self, persons: DataFrame) -> DataFrame:
+        """Features and targets of each person; levels not seen when fitting get no dummy."""
+        encoded = self.encoding.transform(self.scaler.transform(persons)).drop(*PANEL_OUTCOMES)
+        return encoded.select("zper", *[qcol(c) for c in self.features], *PANEL_TARGETS)
+
+
+def collapse_persons(clean: DataFrame, seed: int = 42) -> DataFrame:
+    """One row per person of a panel without missing values, with spend flags and logs.
+
+    Flags and logs are derived after averaging and before any scaling.
     """
-    clean = drop_nonfinite_rows(panel)
-    person = collapse_panel(clean, "zper", PANEL_CATEGORICAL, drop=["rownames", "received_at"],
-                            seed=seed)
+    person = collapse_panel(clean, "zper", PANEL_CATEGORICAL, drop=["rownames", "received_at"], seed=seed)
     flags = spend_flags("meddol", "inpdol")
     derived = person.select(
         "*",
@@ -79,16 +91,26 @@ def prepare_panel_table(panel: DataFrame, seed: int = 42) -> Prepared:
         guarded_log("inpdol").alias("log_component"),
         person_type("child", "fchild").alias("person_type"),
     ).drop("child", "fchild")
-    # One row per person; cut the lineage once so the fits below reuse it.
-    derived = checkpoint(derived)
-    scaler = fit_standardizer(derived, PANEL_SCALED)
-    scaled = scaler.transform(derived)
+    # One row per person; cut the lineage once so the fits reuse it.
+    return checkpoint(derived)
+
+
+def fit_panel(persons: DataFrame) -> PanelPreparation:
+    """Fit scaling and dummy levels; age and log income stay unscaled."""
     categorical = [c for c in PANEL_CATEGORICAL if c not in ("child", "fchild")] + ["person_type"]
-    encoding = fit_dummy_encoding(scaled, categorical)
-    encoded = encoding.transform(scaled).drop(*PANEL_OUTCOMES)
-    features = PANEL_SCALED + PANEL_UNSCALED + encoding.dummy_names()
-    data = encoded.select("zper", *features, *PANEL_TARGETS)
-    return Prepared(data, "zper", features, PANEL_TARGETS, scaler, encoding)
+    return PanelPreparation(fit_standardizer(persons, PANEL_SCALED), fit_dummy_encoding(persons, categorical))
+
+
+def prepare_panel_table(panel: DataFrame, seed: int = 42) -> Prepared:
+    """Clean, collapse per person, derive flags and logs, scale, recode, encode.
+
+    Rows with any missing or non-finite value are dropped first (every
+    column counts). Outcome columns are removed from the features and the
+    targets kept beside them.
+    """
+    persons = collapse_persons(drop_nonfinite_rows(panel), seed)
+    prep = fit_panel(persons)
+    return Prepared(prep.transform(persons), "zper", prep.features, PANEL_TARGETS, prep.scaler, prep.encoding)
 
 
 def prepare_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
