@@ -1,9 +1,10 @@
 """The moments pass: counts, means and centred cross-products of many columns.
 
-One built-in aggregate gives count, mean, minimum and maximum per column; an
-Arrow batch pass then sums the cross-products of the values centred on
-those means, per partition and optional group, emitting one small row per
-matrix cell, and a grouped sum (partial aggregation) merges the partitions.
+One Arrow batch pass sums the cross-products of the values, per partition and
+optional group, and notes the smallest and largest value of each column. It emits
+one small row per cell of these arrays, and a grouped aggregate merges the
+partitions. Values are taken relative to a typical row, so that little precision
+is lost; which row that is doesn't matter otherwise.
 The result is p x p per group whatever the row count, and it feeds
 covariances, correlations, least squares and the elastic-net path.
 """
@@ -62,6 +63,9 @@ def merge_moments(parts: list[Moments]) -> Moments:
                    np.max([m.high for m in parts], axis=0))
 
 
+# So many rows, any ones, tell what values are typical.
+TYPICAL_ROWS = 100
+
 _CELL_SCHEMA = T.StructType(
     [
         T.StructField("g", T.StringType()),
@@ -89,8 +93,14 @@ def _cross_kernel(shift: np.ndarray, cols: list[str], group: str | None):
                 keys = {k: g == k for k in np.unique(g)}
             for k, sel in keys.items():
                 xs = x[sel]
-                part = np.concatenate([[xs.shape[0]], xs.sum(axis=0), (xs.T @ xs).ravel()])
-                acc[k] = part if k not in acc else acc[k] + part
+                if not len(xs):
+                    continue
+                part = np.concatenate([[xs.shape[0]], xs.sum(axis=0), (xs.T @ xs).ravel(), xs.min(axis=0), xs.max(axis=0)])
+                if k in acc:
+                    old, part[:-2 * p] = acc[k], acc[k][:-2 * p] + part[:-2 * p]
+                    part[-2 * p : -p] = np.minimum(old[-2 * p : -p], part[-2 * p : -p])
+                    part[-p:] = np.maximum(old[-p:], part[-p:])
+                acc[k] = part
         for k, vals in acc.items():
             yield pa.RecordBatch.from_arrays(
                 [
@@ -114,39 +124,25 @@ def moments(df: DataFrame, columns: list[str], group: str | None = None) -> dict
     p = len(columns)
     data = df.select(*[qcol(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)],
                      *([F.col(group).cast("string").alias("_g")] if group else []))
-    stats = data.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(f"c{i}").alias(f"m{i}") for i in range(p)],
-    ).collect()[0]
-    if stats["n"] == 0:
+    typical = np.array(data.limit(TYPICAL_ROWS).select(*[f"c{i}" for i in range(p)]).collect(), dtype=np.float64)
+    if not len(typical):
         return {}
-    shift = np.array([stats[f"m{i}"] for i in range(p)], dtype=np.float64)
+    shift = np.median(typical, axis=0)
     cells = data.mapInArrow(
         _cross_kernel(shift, [f"c{i}" for i in range(p)], "_g" if group else None), _CELL_SCHEMA
     )
-    summed = cells.groupBy("g", "cell").agg(F.sum("value").alias("value")).collect()
-    ranges = data.groupBy(*(["_g"] if group else [])).agg(
-        *[F.min(f"c{i}").alias(f"lo{i}") for i in range(p)],
-        *[F.max(f"c{i}").alias(f"hi{i}") for i in range(p)],
-    ).collect()
+    sums = 1 + p + p * p
+    merged = F.when(F.col("cell") < sums, F.sum("value")).when(F.col("cell") < sums + p, F.min("value"))
     vec: dict[str, np.ndarray] = {}
-    for r in summed:
-        vec.setdefault(r["g"], np.zeros(1 + p + p * p))[r["cell"]] = r["value"]
+    for r in cells.groupBy("g", "cell").agg(merged.otherwise(F.max("value")).alias("value")).collect():
+        vec.setdefault(r["g"], np.zeros(sums + 2 * p))[r["cell"]] = r["value"]
     out: dict[str, Moments] = {}
-    for r in ranges:
-        g = r["_g"] if group else ""
-        v = vec[g]
+    for g, v in sorted(vec.items()):
         n = int(round(v[0]))
         s1 = v[1 : 1 + p]
-        s2 = v[1 + p :].reshape(p, p)
         mean = shift + s1 / n
-        cross = s2 - np.outer(s1, s1) / n
-        cross = (cross + cross.T) / 2.0
-        out[g] = Moments(
-            list(columns), n, mean, cross,
-            np.array([r[f"lo{i}"] for i in range(p)], dtype=np.float64),
-            np.array([r[f"hi{i}"] for i in range(p)], dtype=np.float64),
-        )
+        cross = v[1 + p : sums].reshape(p, p) - np.outer(s1, s1) / n
+        out[g] = Moments(list(columns), n, mean, (cross + cross.T) / 2.0, shift + v[sums : sums + p], shift + v[sums + p :])
     return out
 
 
