@@ -28,8 +28,9 @@ from .words import word_hashes as long_hashes
 
 # Documents have a window at every STRIDE-th word; items have one at every word.
 STRIDE = 4
-# Window sizes in words. An item uses the largest that fits it at any STRIDE offset.
-WINDOWS = (5, 10, 20, 40)
+# Window sizes in words. An item uses the largest that fits it at any STRIDE offset, and the
+# next smaller one too if it has fewer than TIGHT times as many words as the largest.
+WINDOWS, TIGHT = (5, 10, 20, 40), 1.4
 SHORTEST_ITEM = WINDOWS[0] + STRIDE - 1
 # Independent keys per window and sampled steps per key.
 KEYS, STEPS_PER_KEY = 10, 4
@@ -110,8 +111,9 @@ class ItemIndex:
         parts: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {n: [] for n in WINDOWS}
         for i, words in enumerate(self.words):
             fitting = [n for n in WINDOWS if n + STRIDE - 1 <= len(words)]
-            if fitting:
-                size = fitting[-1]
+            # Few windows of the largest size fit into an item little longer than it.
+            tight = fitting and len(words) < TIGHT * fitting[-1]
+            for size in fitting[-2:] if tight else fitting[-1:]:
                 starts = np.arange(len(words) - size + 1)
                 padded = np.concatenate([words, np.zeros(size, dtype=np.uint32)])
                 keys = window_keys(padded, starts, (size,))[size]

@@ -129,8 +129,10 @@ def ledger_findings(spark: SparkSession, ledger: str, rules: tuple[SecretRule, .
 
 
 def scan_history(history: DataFrame, ledger: str, text_col: str = "text",
-                 rules: tuple[SecretRule, ...] = SECRET_RULES) -> DataFrame:
-    """``history`` with the column ``secret_spans``: the secrets in each row's text.
+                 rules: tuple[SecretRule, ...] = SECRET_RULES, out: str = "secret_spans") -> DataFrame:
+    """``history`` with the column ``out``: the secrets in each row's text.
+
+    A column of that name in ``history`` is replaced.
 
     Each row is one version of a file, under any path. Null texts count as empty;
     a text without secrets has an empty array. Only blobs and rule versions that
@@ -144,7 +146,7 @@ def scan_history(history: DataFrame, ledger: str, text_col: str = "text",
     # With the address in a column of its own, a text that isn't asked for stays out of the join.
     addressed = history.withColumn("_blob", blob_address(F.col(text_col)))
     return addressed.join(found, F.col("_blob") == F.col("_found_blob"), "left").select(
-        *history.columns, F.coalesce("_found_spans", none).alias("secret_spans"))
+        *[c for c in history.columns if c != out], F.coalesce("_found_spans", none).alias(out))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:

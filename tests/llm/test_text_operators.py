@@ -85,17 +85,25 @@ def test_short_items_and_unspaced_scripts_are_found():
     assert sorted(index.search([t.encode() for t in texts])) == [(0, 0, 0), (2, 1, 0), (2, 4, 0), (3, 2, 0)]
 
 
-def test_leak_recall_reaches_its_target():
+def edited(rng, words, kind):
+    """A tenth of the words replaced, inserted or deleted."""
+    out = list(words)
+    for _ in range(len(words) // 10):
+        at = rng.randrange(len(out))
+        out[at:at + (kind != "insert")] = [] if kind == "delete" else [prose(rng.random(), 1)]
+    return out
+
+
+@pytest.mark.parametrize("kind", ["replace", "insert", "delete"])
+def test_leak_recall_reaches_its_target_at_every_length(kind):
     rng = random.Random(5)
-    items = [prose(i, 12 + i % 50) for i in range(100)]
-    index = decontaminate.ItemIndex(list(range(100)), items, 0.1)
-    texts = []
-    for i, item in enumerate(items):
-        words = item.split()
-        for _ in range(len(words) // 10):
-            words[rng.randrange(len(words))] = "changed"
-        texts.append(" ".join([prose(1000 + i, i % 9), *words, prose(2000 + i, 40)]).encode())
-    assert sum((i, i) in {(t, j) for t, j, _ in index.search(texts)} for i in range(100)) >= 90
+    for length in [8, 10, 12, 13, 14, 16, 22, 23, 26, 28, 43, 44, 46, 50, 56, 80]:
+        items = [prose(100 * length + i, length) for i in range(60)]
+        index = decontaminate.ItemIndex(list(range(60)), items, 0.1)
+        texts = [" ".join([prose(1000 + i, i % 9), *edited(rng, item.split(), kind), prose(2000 + i, 40)]).encode()
+                 for i, item in enumerate(items)]
+        found = {(text, item) for text, item, _ in index.search(texts)}
+        assert sum((i, i) in found for i in range(60)) >= 54, length
 
 
 # Made up for the test: nothing here opens anything.
