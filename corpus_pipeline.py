@@ -26,9 +26,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each near-duplicate group."""
-    copies = near_duplicates(docs).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    """Keep one document, that with the smallest id, of each near-duplicate group.
+
+    Documents without an id are told apart by their texts and yield to those with one.
+    Of repeated rows one stays.
+    """
+    text = F.xxhash64("text")
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.shiftrightunsigned(text, 2) + (1 << 62)))
+    groups = keep(near_duplicates(keyed, "_key").select(F.col("doc_id").alias("_key"), "component_id"), "near-duplicates")
+    kept = keyed.join(groups.where("_key <> component_id").select("_key"), "_key", "left_anti")
+    repeated = keep(groups.groupBy("_key").count().where("count > 1").select("_key"), "repeated-ids")
+    once = kept.join(repeated, "_key", "left_semi").withColumn("_text", text).dropDuplicates(["_key", "_text"])
+    return kept.join(repeated, "_key", "left_anti").select(docs.columns).unionAll(once.select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,9 +48,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark and count the characters anew."""
-    found = F.size("secret_spans") > 0
-    clean = F.when(found, redact(F.col("text"), F.col("secret_spans"))).otherwise(F.col("text"))
-    return scan_history(docs, new_ledger(spark)).withColumn("text", clean).withColumn(
+    spans = F.col("_secrets")
+    found = F.size(spans) > 0
+    clean = F.when(found, redact(F.col("text"), spans)).otherwise(F.col("text"))
+    return scan_history(docs, new_ledger(spark), out="_secrets").withColumn("text", clean).withColumn(
         "n_chars", F.when(found, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
     ).select(docs.columns)
 
