@@ -103,22 +103,9 @@ def covariance_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 def pooled_variance(df: DataFrame, columns: list[str]) -> DataFrame:
     """Population variance of all cells of ``columns`` pooled into one list.
 
-    With equal row counts per column, the pooled variance is the mean of the
-    column variances plus the variance of the column means, so one aggregate
-    of per-column mean and variance suffices.
+    One partial aggregate over the cells of complete rows; its code stays small
+    however many columns there are.
     """
-    rows = df.filter(all_finite(columns))
-    p = len(columns)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, c in enumerate(columns):
-        aggs += [F.avg(qcol(c)).alias(f"m{i}"), F.var_pop(qcol(c)).alias(f"v{i}")]
-    stats = rows.agg(*aggs)
-    means = [F.col(f"m{i}") for i in range(p)]
-    grand = sum(means[1:], means[0]) / F.lit(p)
-    within = sum([F.col(f"v{i}") for i in range(1, p)], F.col("v0")) / F.lit(p)
-    between = sum([(m - grand) * (m - grand) for m in means[1:]], (means[0] - grand) * (means[0] - grand)) / F.lit(p)
-    return stats.select(
-        (F.col("n") * F.lit(p)).cast("long").alias("cells"),
-        F.when(F.col("n") > 0, grand).alias("mean"),
-        F.when(F.col("n") > 0, within + between).alias("pooled_variance"),
-    )
+    cells = df.filter(all_finite(columns)).select(
+        F.explode(F.array(*[qcol(c).cast("double") for c in columns])).alias("x"))
+    return cells.agg(F.count("x").alias("cells"), F.avg("x").alias("mean"), F.var_pop("x").alias("pooled_variance"))
