@@ -36,9 +36,14 @@ def frame(spark, vecs, blocks=None, start=0):
 
 
 def run(spark, left, right, dim, **kw):
-    res = greedy_match(frame(spark, left), frame(spark, right, start=10_000), order_cols=["ordinal"],
-                       dim=dim, **kw)
-    return sorted((r["left_vec_id"], r["matched_index"], r["distance"]) for r in res.matches.collect())
+    """Matched whole in one task, and in waves: both ways must agree."""
+    found = []
+    for pairs in ({}, {"whole_pairs": 0}):
+        res = greedy_match(frame(spark, left), frame(spark, right, start=10_000), order_cols=["ordinal"],
+                           dim=dim, **kw, **pairs)
+        found.append(sorted((r["left_vec_id"], r["matched_index"], r["distance"]) for r in res.matches.collect()))
+    assert found[0] == found[1]
+    return found[0]
 
 
 def test_displacement_case(spark):
@@ -72,15 +77,17 @@ def test_matches_sequential_loop_with_copies(spark, seed):
     assert [d for *_, d in got] == pytest.approx([d for *_, d in want])
 
 
-def test_blocks_match_within_their_block(spark):
+@pytest.mark.parametrize("blocks,pairs", [(3, 0), (3, 80), (3, 10**6), (300, 0), (300, 10**6)])
+def test_blocks_match_within_their_block(spark, blocks, pairs):
+    """In waves, some blocks whole, all whole; and with more blocks than take part in one wave."""
     rng = np.random.default_rng(5)
-    left = rng.normal(size=(30, 2))
-    right = rng.normal(size=(25, 2))
-    lb = list(rng.integers(0, 3, size=30))
-    rb = list(rng.integers(0, 3, size=25))
+    left = rng.normal(size=(10 * blocks if blocks == 3 else 600, 2))
+    right = rng.normal(size=(25 if blocks == 3 else 500, 2))
+    lb = list(rng.integers(0, blocks, size=len(left)))
+    rb = list(rng.integers(0, blocks, size=len(right)))
     res = greedy_match(frame(spark, left, [int(b) for b in lb]),
                        frame(spark, right, [int(b) for b in rb], start=10_000),
-                       order_cols=["ordinal"], dim=2, block_col="blk", candidates=2, wave_rows=64)
+                       order_cols=["ordinal"], dim=2, block_col="blk", candidates=2, wave_rows=64, whole_pairs=pairs)
     got = sorted((r["left_vec_id"], r["matched_index"]) for r in res.matches.collect())
     want = [(i, j) for i, j, _ in brute_greedy(left, right, lb, rb)]
     assert got == want
