@@ -28,10 +28,10 @@ from .words import word_hashes as long_hashes
 
 # Documents have a window at every STRIDE-th word; items have one at every word.
 STRIDE = 4
-# Window sizes in words. An item uses the largest that fits it at any STRIDE offset, and the
-# next smaller one too if it has fewer than TIGHT times as many words as the largest.
-WINDOWS, TIGHT = (5, 10, 20, 40), 1.4
-SHORTEST_ITEM = WINDOWS[0] + STRIDE - 1
+# Window sizes in words. An item uses the largest that fits it at any STRIDE offset. Few windows
+# fit if it has less than the given number of words more; it then uses the next smaller size too.
+WINDOWS = {5: 0, 10: 4, 20: 5, 40: 14}
+SHORTEST_ITEM = min(WINDOWS) + STRIDE - 1
 # Independent keys per window and sampled steps per key.
 KEYS, STEPS_PER_KEY = 10, 4
 ITEMS_PER_BLOCK = 5_000
@@ -40,7 +40,7 @@ FILTER_BITS = 20
 
 _random = np.random.default_rng(20_240_601)
 # The walk of a window of n words is followed for 3 n / 2 steps, when it is near the window's end.
-WALK_STEPS = WINDOWS[-1] * 3 // 2
+WALK_STEPS = max(WINDOWS) * 3 // 2
 _MOVES = _random.integers(0, 1 << 32, WALK_STEPS, dtype=np.uint32) | np.uint32(1)
 _SAMPLES = {n: np.sort(np.array([_random.choice(n * 3 // 2, STEPS_PER_KEY, replace=False) for _ in range(KEYS)]))
             for n in WINDOWS}
@@ -63,7 +63,7 @@ def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def window_keys(words: np.ndarray, starts: np.ndarray, sizes: tuple[int, ...] = WINDOWS) -> dict[int, np.ndarray]:
+def window_keys(words: np.ndarray, starts: np.ndarray, sizes: tuple[int, ...] = tuple(WINDOWS)) -> dict[int, np.ndarray]:
     """Keys of the windows at ``starts``, shape (KEYS, windows), for each window size.
 
     ``words`` must go on for ``max(sizes)`` words after the last start.
@@ -101,6 +101,10 @@ def pattern_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
+def _word_bits(words: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (words >> np.uint32(26)).astype(np.uint64)
+
+
 class ItemIndex:
     """Keys of a block of benchmark items, and the search for them in a text."""
 
@@ -111,8 +115,7 @@ class ItemIndex:
         parts: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {n: [] for n in WINDOWS}
         for i, words in enumerate(self.words):
             fitting = [n for n in WINDOWS if n + STRIDE - 1 <= len(words)]
-            # Few windows of the largest size fit into an item little longer than it.
-            tight = fitting and len(words) < TIGHT * fitting[-1]
+            tight = fitting and len(words) - fitting[-1] < WINDOWS[fitting[-1]]
             for size in fitting[-2:] if tight else fitting[-1:]:
                 starts = np.arange(len(words) - size + 1)
                 padded = np.concatenate([words, np.zeros(size, dtype=np.uint32)])
@@ -163,13 +166,31 @@ class ItemIndex:
             row = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
             yield item[row], np.repeat(maybe, count)
 
+    def _plausible(self, words: np.ndarray, item: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """False where too many of the item's words can't be near the place.
+
+        Words are told apart by one of 64 bits, so a bit that is missing there is a missing word.
+        """
+        size = np.array([len(w) for w in self.words])[item]
+        allowed = (self.max_edits * size).astype(np.int64)
+        low, high = np.maximum(place - allowed, 0), np.minimum(place + size + allowed, len(words))
+        masks = np.array([np.bitwise_or.reduce(_word_bits(w)) if len(w) else 0 for w in self.words], dtype=np.uint64)[item]
+        fits, width, near = np.zeros(len(item), dtype=bool), 1, _word_bits(words)
+        # ``near`` has the bits of the ``width`` words from each word on.
+        while width <= (high - low).max(initial=0):
+            now = np.flatnonzero((high - low >= width) & (high - low < 2 * width))
+            found = near[low[now]] | near[high[now] - width]
+            fits[now] = np.bitwise_count(masks[now] & ~found) <= allowed[now]
+            near, width = near[:-width] | near[width:], 2 * width
+        return fits
+
     def search(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
         """``(text, item, edits)`` for each item found in each text, with its fewest edits."""
         if not self.tables and not self.short:
             return []
         split = [word_hashes(t) for t in texts]
         ends = np.cumsum([len(w) for w in split], dtype=np.int64)
-        words = np.concatenate([*split, np.zeros(WINDOWS[-1] * 2, dtype=np.uint32)])
+        words = np.concatenate([*split, np.zeros(max(WINDOWS) * 2, dtype=np.uint32)])
         starts = np.concatenate([np.arange(end - len(w), end, STRIDE) for w, end in zip(split, ends)])
         hits = [h for i in range(0, len(starts) if self.tables else 0, WINDOWS_AT_ONCE)
                 for h in self._hits(words, starts[i:i + WINDOWS_AT_ONCE])]
@@ -177,8 +198,9 @@ class ItemIndex:
         if not hits:
             return []
         item, place = (np.concatenate(x) for x in zip(*hits))
+        candidates = np.unique(np.stack([item, place], axis=1), axis=0)
         best: dict[tuple[int, int], int] = {}
-        for i, at in np.unique(np.stack([item, place], axis=1), axis=0).tolist():
+        for i, at in candidates[self._plausible(words, *candidates.T)].tolist():
             wanted = self.words[i]
             allowed = int(self.max_edits * len(wanted))
             text = int(np.searchsorted(ends, at + len(wanted) // 2, "right"))
