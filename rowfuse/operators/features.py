@@ -6,11 +6,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..core import all_finite, qcol, seeded_hash
+from ..core import all_finite, checkpoint, qcol, seeded_hash, with_ordinal
 from ..functions.vectors import pack_floats
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -62,43 +62,18 @@ def standardize(df: DataFrame, columns: list[str], exclude: list[str] | None = N
     return fit_standardizer(df, columns, exclude).transform(df)
 
 
-LEVEL_SCHEMA = T.StructType(
-    [
-        T.StructField("column_name", T.StringType()),
-        T.StructField("level", T.StringType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("is_baseline", T.BooleanType()),
-        T.StructField("dummy_name", T.StringType()),
-        T.StructField("out_index", T.IntegerType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-
-
 @dataclass(frozen=True)
 class DummyEncoding:
     """Fitted dummy encoding: sorted levels per column; the first gets no dummy."""
 
     columns: tuple[str, ...]
     levels: tuple[tuple[str, ...], ...]
-    counts: tuple[tuple[int, ...], ...]
     numeric: tuple[bool, ...]
     blank_is_missing: bool = False
 
     def dummy_names(self) -> list[str]:
         return [f"{c}_{lv}" for c, lvs in zip(self.columns, self.levels) for lv in lvs[1:]]
 
-    def level_table(self, spark: SparkSession) -> DataFrame:
-        rows, out = [], 0
-        for c, lvs, cnts in zip(self.columns, self.levels, self.counts):
-            for pos, (lv, n) in enumerate(zip(lvs, cnts)):
-                base = pos == 0
-                rows.append((c, lv, pos, base, None if base else f"{c}_{lv}",
-                             None if base else out, int(n)))
-                if not base:
-                    out += 1
-        return spark.createDataFrame(rows, LEVEL_SCHEMA)
-
     def transform(self, df: DataFrame) -> DataFrame:
         """Drop the encoded columns and append 0.0/1.0 dummies; null gives all zeros."""
         dummies = []
@@ -112,51 +87,70 @@ class DummyEncoding:
         return df.select(*rest, *dummies)
 
 
+def count_levels(df: DataFrame, columns: list[str], blank_is_missing: bool = False) -> DataFrame:
+    """``(k, level, num, n)``: distinct non-null levels of each column with their row counts, in one pass.
+
+    ``k`` is the column's place in ``columns``; ``num`` holds the value of numeric levels.
+    """
+    entries = []
+    for idx, c in enumerate(columns):
+        num = isinstance(df.schema[c].dataType, _NUMERIC)
+        entries.append(F.struct(
+            F.lit(idx).alias("k"), qcol(c).cast("string").alias("level"),
+            (qcol(c).cast("double") if num else F.lit(None).cast("double")).alias("num")))
+    exploded = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    keep = F.col("level").isNotNull()
+    if blank_is_missing:
+        keep = keep & (F.col("level") != F.lit(""))
+    return exploded.filter(keep).groupBy("k", "level", "num").agg(F.count(F.lit(1)).alias("n"))
+
+
+def level_report(df: DataFrame, columns: list[str], blank_is_missing: bool = False) -> DataFrame:
+    """Every level of every column: column_name, level, position, is_baseline, dummy_name, out_index, rows.
+
+    The first level of a column is the baseline and gets no dummy; ``out_index`` is the
+    dummy's place among those of all columns.
+    Levels are ranked as a distributed table, so a column may have any number of them.
+    """
+    counts = count_levels(df, columns, blank_is_missing)
+    # UTF-8 sorts like code points.
+    ranked = checkpoint(with_ordinal(counts, ["k", "num", "level"], "_at"))
+    first = ranked.groupBy("k").agg(F.min("_at").alias("_first"))
+    names = F.array(*[F.lit(c) for c in columns])
+    # Each column before, and this one, has one level without a dummy.
+    earlier = F.row_number().over(Window.orderBy("k"))
+    starts = first.select("k", "_first", earlier.alias("_columns"))
+    position, base = F.col("_at") - F.col("_first"), F.col("_at") == F.col("_first")
+    name = names[F.col("k")]
+    return ranked.join(F.broadcast(starts), "k").select(
+        name.alias("column_name"), "level", position.cast("int").alias("position"), base.alias("is_baseline"),
+        F.when(~base, F.concat(name, F.lit("_"), "level")).alias("dummy_name"),
+        F.when(~base, F.col("_at") - F.col("_columns")).cast("int").alias("out_index"), F.col("n").alias("rows"))
+
+
 def fit_dummy_encoding(
     df: DataFrame,
     columns: list[str],
     blank_is_missing: bool = False,
     max_levels: int = 10_000,
 ) -> DummyEncoding:
-    """Distinct non-null levels of each column with their row counts, in one pass.
+    """The sorted levels of each column, to make dummy columns from.
 
-    Integer columns sort numerically and strings by Unicode code point. The
-    number of levels per column is guarded by ``max_levels``, which bounds
-    the fitted state that reaches the driver.
+    Integer columns sort numerically and strings by Unicode code point. A
+    table can't have a column for each of very many levels, so more than
+    ``max_levels`` in one column are an error; ``level_report`` has no such limit.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    numeric = [isinstance(types[c], _NUMERIC) for c in columns]
-    entries = []
-    for idx, (c, num) in enumerate(zip(columns, numeric)):
-        val = qcol(c)
-        entries.append(
-            F.struct(
-                F.lit(idx).alias("k"),
-                val.cast("string").alias("level"),
-                (val.cast("double") if num else F.lit(None).cast("double")).alias("num"),
-            )
-        )
-    exploded = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    keep = F.col("level").isNotNull()
-    if blank_is_missing:
-        keep = keep & (F.col("level") != F.lit(""))
-    counts = exploded.filter(keep).groupBy("k", "level", "num").agg(F.count(F.lit(1)).alias("n"))
+    numeric = [isinstance(df.schema[c].dataType, _NUMERIC) for c in columns]
+    counts = checkpoint(count_levels(df, columns, blank_is_missing))
     guard = counts.groupBy("k").count().filter(F.col("count") > max_levels).limit(1).collect()
     if guard:
         raise ValueError(f"column {columns[guard[0]['k']]!r} has more than {max_levels} levels")
     found: dict[int, list] = {}
     for r in counts.collect():
-        found.setdefault(r["k"], []).append((r["num"], r["level"], r["n"]))
-    levels, cnts = [], []
-    for idx, num in enumerate(numeric):
-        items = found.get(idx, [])
-        if num:
-            items.sort(key=lambda t: t[0])
-        else:
-            items.sort(key=lambda t: t[1].encode("utf-32-be"))
-        levels.append(tuple(t[1] for t in items))
-        cnts.append(tuple(t[2] for t in items))
-    return DummyEncoding(tuple(columns), tuple(levels), tuple(cnts), tuple(numeric), blank_is_missing)
+        found.setdefault(r["k"], []).append((r["num"], r["level"]))
+    levels = [tuple(level for _, level in sorted(found.get(idx, []), key=lambda t: t[0] if num else t[1]))
+              for idx, num in enumerate(numeric)]
+    return DummyEncoding(tuple(columns), tuple(levels), tuple(numeric), blank_is_missing)
 
 
 def string_columns(df: DataFrame, exclude: list[str] | None = None) -> list[str]:

@@ -11,7 +11,7 @@ from ..operators.aggregates import covariance_matrix as covariance_long
 from ..operators.aggregates import pooled_variance as pooled
 from ..operators.cleaning import select_roles as roles
 from ..operators.features import assemble_vectors as assemble
-from ..operators.features import fit_dummy_encoding, fit_standardizer
+from ..operators.features import fit_standardizer, level_report
 from ..operators.joins import attach_columns as attach
 from ..operators.sampling import holdout_split as holdout
 from ..operators.sampling import kfold_assign as kfold
@@ -60,8 +60,7 @@ WHERE {" AND ".join(f"isfinite({c})" for c in RISK_SCALED)}
 
 def dummy_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted dummy levels of the risk table's categorical columns."""
-    enc = fit_dummy_encoding(_patients(spark, tables_dir), RISK_CATEGORICAL)
-    return enc.level_table(spark)
+    return level_report(_patients(spark, tables_dir), RISK_CATEGORICAL)
 
 
 def _levels_sql(table: str, columns: list[str], numeric: set[str], blank_missing: bool) -> str:

@@ -17,7 +17,7 @@ from ..operators.association import (
 from ..operators.association import categorical_association as cat_assoc
 from ..operators.association import cross_association as cross_assoc
 from ..operators.cleaning import drop_blank_rows as drop_blank
-from ..operators.features import double_columns, fit_auto_dummy_encoding, split_columns
+from ..operators.features import double_columns, level_report, split_columns, string_columns
 from ..operators.sampling import sample_one_per_group as one_per_group
 from ..sources.schemas import SURVEY_WAVES
 from ..sources.tables import ingest, read_table, table_path
@@ -47,8 +47,8 @@ WHERE {" AND ".join(f"{f.name} IS NOT NULL" for f in SURVEY_WAVES.fields)}
 
 def auto_dummy_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dummy levels of every string survey column except education ('' is missing)."""
-    enc = fit_auto_dummy_encoding(_survey(spark, tables_dir), exclude=["raedyrs"])
-    return enc.level_table(spark)
+    survey = _survey(spark, tables_dir)
+    return level_report(survey, string_columns(survey, exclude=["raedyrs"]), blank_is_missing=True)
 
 
 AUTO_DUMMY_SQL = _levels_sql(

@@ -5,9 +5,10 @@ raw table partitioned by batch id (a replayed batch overwrites its own
 partition), then the runs touched by the batch are recomputed from all
 their raw rows: points are deduplicated (the latest logged non-null loss
 wins), numbered by step, and every full block of 100 points gives one
-mean. The results of those runs replace their partitions of the result
-table, so a late point that shifts a run's numbering rewrites that run
-only, and a restart from the checkpoint yields the same final table.
+mean. Results are kept by hash buckets of the run ids: the buckets of the touched
+runs are replaced, so a late point that shifts a run's numbering rewrites a small
+part of the table, its folders don't grow with the number of runs, and run ids stay
+as they are. A restart from the checkpoint yields the same final table.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from ..core import scratch_path
 from ..operators.series import latest_points, number_points, trailing_block_mean
 from .ingest import BATCH, path_exists, write_batch_partition
 
-RESULT_SCHEMA = "point long, step long, mean_loss double, run_id string"
+RESULT_SCHEMA = "run_id string, point long, step long, mean_loss double, bucket int"
+BUCKETS = 64
 
 
 @dataclass
@@ -32,7 +34,6 @@ class MonitorTables:
     checkpoint: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        # The declared type keeps run ids that look like numbers as they are.
         return spark.read.schema(RESULT_SCHEMA).parquet(self.result).select("run_id", "point", "step", "mean_loss")
 
 
@@ -46,13 +47,12 @@ def _monitor_writer(raw_path: str, result_path: str, window: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch_partition(batch, raw_path, batch_id)
-        runs = spark.read.parquet(raw_path).filter(F.col(BATCH) == batch_id).select("run_id").distinct()
-        history = spark.read.parquet(raw_path).filter(F.col(BATCH) <= batch_id).drop(BATCH)
-        touched = history.join(runs, "run_id", "left_semi")
-        means = block_means_for_runs(touched, window)
-        # Runs with no full block yet still get an (empty) partition replaced.
-        means.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("run_id").parquet(result_path)
+        bucket = F.pmod(F.xxhash64("run_id"), F.lit(BUCKETS)).cast("int")
+        raw = spark.read.parquet(raw_path).withColumn("bucket", bucket)
+        touched = [r[0] for r in raw.filter(F.col(BATCH) == batch_id).select("bucket").distinct().collect()]
+        history = raw.filter((F.col(BATCH) <= batch_id) & F.col("bucket").isin(touched)).drop(BATCH, "bucket")
+        block_means_for_runs(history, window).withColumn("bucket", bucket).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(result_path)
 
     return write
 
@@ -74,5 +74,5 @@ def monitor_stream(
     query.awaitTermination()
     if not path_exists(spark, tables.result):
         empty = spark.createDataFrame([], RESULT_SCHEMA)
-        empty.write.mode("overwrite").partitionBy("run_id").parquet(tables.result)
+        empty.write.mode("overwrite").partitionBy("bucket").parquet(tables.result)
     return tables

@@ -45,7 +45,8 @@ def test_perfect_separation_is_an_error(spark):
 
 def test_run_ids_stay_strings(spark, tmp_path):
     at = datetime.datetime(2024, 1, 1)
-    rows = [("007", "left", i, float(i), at) for i in range(200)]
+    rows = [(run, "left", i, float(i), at) for run in ("007", "", "a/b=c", " x") for i in range(200)]
     spark.createDataFrame(rows, "run_id string, side string, step long, loss double, logged_at timestamp").select(
         *LOSS_TRACE.names).write.parquet(str(tmp_path / "in"))
-    assert {r.run_id for r in monitor_stream(spark, str(tmp_path / "in"), LOSS_TRACE).read(spark).collect()} == {"007"}
+    assert {r.run_id for r in monitor_stream(spark, str(tmp_path / "in"), LOSS_TRACE).read(spark).collect()} == {
+        "007", "", "a/b=c", " x"}
