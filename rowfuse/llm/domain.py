@@ -1,7 +1,9 @@
 """Score documents by how much better a target model predicts them than a background model.
 
-Both are bigram models over the words and punctuation marks of all documents, so
-vocabulary and phrases grow with the corpus. Documents are dealt into parts of
+Both are bigram models of one form over one vocabulary, the words and punctuation
+marks of all documents, so vocabulary and phrases grow with the corpus. Each gives
+every token a probability of its own, and a document's score is the mean difference
+of its tokens' losses. Documents are dealt into parts of
 bounded size. Each part sends its distinct words and word pairs, with their counts,
 to the places where the counts of all parts are added up, and gets the sums back
 for its own ones. A pair is sent once by each part, however common it is, and no
@@ -17,15 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..core import shuffle_partitions
-from .tables import prepare_workers, read_table
+from .tables import keep, prepare_workers, read_table
 from .words import mixed, word_hashes
 
 # Bytes of text in a part.
 PART_BYTES = 8_000_000
-# Weight of the shorter history's estimate, in occurrences.
-PRIOR = 1.0
-# Stand for any word, in the count of all words, and for the end of a text.
-ANY, END = np.uint64(0), np.uint64(1)
+# Weight of a word's own probability among those of the words seen after another, in occurrences.
+WORD_WEIGHT = 100.0
+# Stand for any word, in the count of all words, and for the end of a text. Words are even, pairs odd.
+ANY, END = np.uint64(0), np.uint64(2)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -52,13 +54,13 @@ class Part:
         self.ids = docs["doc_id"].combine_chunks()
         self.chosen = pc.is_in(self.ids, value_set=wanted).to_numpy(zero_copy_only=False).astype(np.int64)
         found = [word_hashes(t.as_py() or "", marks=True) for t in docs["text"]]
-        found = [np.append(words, END) if len(words) else words for words in found]
+        found = [np.append(words & ~np.uint64(1), END) if len(words) else words for words in found]
         self.lengths = np.array([len(words) for words in found], dtype=np.int64)
         self.text = np.repeat(np.arange(len(found)), self.lengths)
         words = np.concatenate([*found, np.zeros(0, dtype=np.uint64)])
         self.before = np.arange(len(words)) - 1
         self.before[np.flatnonzero(np.diff(self.text, prepend=-1))] += self.lengths[self.lengths > 0]
-        pairs = mixed(words[self.before] * np.uint64(0x9E3779B97F4A7C15) + words)
+        pairs = mixed(words[self.before] * np.uint64(0x9E3779B97F4A7C15) + words) | np.uint64(1)
         self.grams, place = np.unique(np.concatenate([[ANY], words, pairs]), return_inverse=True)
         self.word, self.pair = place[1:len(words) + 1], place[len(words) + 1:]
 
@@ -76,18 +78,29 @@ class Part:
         _, place, count = np.unique(keys, return_inverse=True, return_counts=True)
         return count[place[:len(self.word)]], count[place[len(self.word):]]
 
-    def scores(self, target: np.ndarray, background: np.ndarray) -> np.ndarray:
-        """Mean log ratio of both models' probabilities in each text, by the counts of all other texts."""
+    def scores(self, target: np.ndarray, background: np.ndarray, vocabulary: int) -> np.ndarray:
+        """Mean difference of both models' losses in each text, by the counts of all other texts.
+
+        Background counts are scaled to the target's size. So neither model is the sharper
+        one for having seen more text.
+        """
         own_word, own_pair = self.own_counts()
         chosen, length = self.chosen[self.text], self.lengths[self.text]
-        word, all_word = target[self.word] - own_word * chosen, background[self.word] - own_word
-        pair, all_pair = target[self.pair] - own_pair * chosen, background[self.pair] - own_pair
-        total, all_total = target[0] - length * chosen, background[0] - length
-        # Occurrences against those expected if the target were like the background.
-        ratio = (word + PRIOR) / (all_word * (total / np.maximum(all_total, 1)) + PRIOR)
-        follow = word[self.before] / np.maximum(all_word[self.before], 1)
-        ratio = (pair + PRIOR * ratio) / (all_pair * follow + PRIOR)
-        return np.bincount(self.text, np.log(ratio), len(self.lengths)) / np.maximum(self.lengths, 1)
+        total = target[0] - length * chosen
+        losses = []
+        for counts, own, scale in ((background, 1, total / np.maximum(background[0] - length, 1)), (target, chosen, 1)):
+            word, pair = (counts[self.word] - own_word * own) * scale, (counts[self.pair] - own_pair * own) * scale
+            losses.append(-np.log(token_probability(word, total, pair, word[self.before], vocabulary)))
+        return np.bincount(self.text, losses[0] - losses[1], len(self.lengths)) / np.maximum(self.lengths, 1)
+
+
+def token_probability(word, total, pair, before, vocabulary):
+    """A model's probability of a word after another; over the whole vocabulary it adds up to one.
+
+    ``word`` is how often the word occurs among ``total`` ones, ``pair`` how often it
+    follows the other, and ``before`` how often that one occurs.
+    """
+    return (pair + WORD_WEIGHT * (word + 1) / (total + vocabulary)) / (before + WORD_WEIGHT)
 
 
 def send_counts(rows: pa.Table, places: int) -> pa.Table:
@@ -112,27 +125,29 @@ def add_counts(rows: pa.Table) -> pa.Table:
     def column(name, kind):
         return np.concatenate([unpack(x.as_py(), n, kind) for x, n in zip(rows[name], sizes)])
 
-    _, gram = np.unique(column("grams", np.uint64), return_inverse=True)
+    grams, gram = np.unique(column("grams", np.uint64), return_inverse=True)
+    words = int((grams[grams != ANY] & np.uint64(1) == 0).sum())
     sums = {}
     for name in ("target", "background"):
         total = np.zeros(gram.max() + 1, dtype=np.int64)
         np.add.at(total, gram, column(name, np.int64))
         sums[name] = pa.array([pack(x) for x in np.split(total[gram], np.cumsum(sizes)[:-1])], pa.binary())
-    return pa.table({"part": rows["part"], "place": rows["place"], "size": rows["size"], **sums})
+    return pa.table({"part": rows["part"], "place": rows["place"], "size": rows["size"],
+                     "words": pa.array([words] * len(rows), pa.int64()), **sums})
 
 
-def score_part(rows: pa.Table, sums: pa.Table) -> pa.Table:
+def score_part(rows: pa.Table, sums: pa.Table, vocabulary: int) -> pa.Table:
     """``(doc_id, n_tokens, score)`` of a part's documents."""
     part, sums = Part(rows), sums.sort_by("place")
     target, background = (
         np.concatenate([unpack(x.as_py(), n.as_py(), np.int64) for x, n in zip(sums[name], sums["size"])])
         for name in ("target", "background"))
     return pa.table({"doc_id": part.ids, "n_tokens": pa.array(part.lengths),
-                     "score": pa.array(part.scores(target, background), mask=part.lengths == 0)})
+                     "score": pa.array(part.scores(target, background, vocabulary), mask=part.lengths == 0)})
 
 
 def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Mean log ratio per token of the target's and the background's probability for every document.
+    """Mean loss per token under the background model less that under the target model, for every document.
 
     ``target`` holds the ids of the documents that are like what is wanted; all
     documents make up the background. A document's own words are left out of both
@@ -159,9 +174,12 @@ def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     counts = "target binary, background binary"
     sent = dealt.groupBy("part").applyInArrow(
         lambda rows: send_counts(rows, places), f"place int, part int, size int, grams binary, {counts}")
-    sums = sent.groupBy("place").applyInArrow(add_counts, f"part int, place int, size int, {counts}")
+    sums = keep(sent.groupBy("place").applyInArrow(
+        add_counts, f"part int, place int, size int, words bigint, {counts}"), "gram-counts")
+    by_place = sums.groupBy("place").agg(F.first("words").alias("words"))
+    vocabulary = by_place.agg(F.sum("words")).first()[0] or 0
     return dealt.groupBy("part").cogroup(sums.groupBy("part")).applyInArrow(
-        score_part, f"doc_id {id_type.simpleString()}, n_tokens bigint, score double")
+        lambda rows, sums: score_part(rows, sums, vocabulary), f"doc_id {id_type.simpleString()}, n_tokens bigint, score double")
 
 
 def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

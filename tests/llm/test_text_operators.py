@@ -220,20 +220,30 @@ def test_domain_score_tells_words_apart_that_share_their_letters(spark):
     assert min(rows[i].score for i in range(60, 120, 2)) > 0 > max(rows[i].score for i in range(61, 120, 2))
 
 
-def test_domain_scores_match_a_plain_count(spark):
+def test_domain_scores_are_loss_differences_of_two_models(spark):
+    """Both models by plain counts; the probabilities of each add up to one after every word."""
     texts = ["a b a", "b a, c", "c", "", "a b", "漢字 b"]
     chosen, tokens = {0, 2, 4}, [re.findall(r"[a-z]|,|[漢字]", t) for t in texts]
     tokens = [[*t, "end"] if t else [] for t in tokens]
+    vocabulary = {word for t in tokens for word in t}
     rows = domain.score_documents(documents(spark, texts), spark.createDataFrame([(i,) for i in chosen], "doc_id int"))
     for r in rows.collect():
+        others = {d for d in range(len(texts)) if d != r.doc_id}
+
         def count(gram, among):
             return sum(tuple(([t[-1], *t])[i + 2 - len(gram):i + 2]) == gram for d, t in enumerate(tokens)
-                       if d in among and d != r.doc_id for i in range(len(t)))
+                       if d in among for i in range(len(t)))
+
+        size, everything = (sum(len(tokens[d]) for d in s) for s in (others & chosen, others))
+
+        def probability(a, b, among):
+            scale = size / (size if among == others & chosen else everything)
+            alone = (count((b,), among) * scale + 1) / (size + len(vocabulary))
+            return (count((a, b), among) * scale + 100 * alone) / (count((a,), among) * scale + 100)
 
-        everyone, own, logs = set(range(len(texts))), tokens[r.doc_id], []
+        own, differences = tokens[r.doc_id], []
         for a, b in zip([*own[-1:], *own], own):
-            sizes = [sum(len(tokens[d]) for d in s if d != r.doc_id) for s in (chosen, everyone)]
-            one = (count((b,), chosen) + 1) / (count((b,), everyone) * sizes[0] / sizes[1] + 1)
-            share = count((a,), chosen) / max(count((a,), everyone), 1)
-            logs.append(np.log((count((a, b), chosen) + one) / (count((a, b), everyone) * share + 1)))
-        assert r.n_tokens == len(own) and r.score == (pytest.approx(np.mean(logs)) if own else None)
+            for among in (others & chosen, others):
+                assert sum(probability(a, word, among) for word in vocabulary) == pytest.approx(1)
+            differences.append(np.log(probability(a, b, others & chosen)) - np.log(probability(a, b, others)))
+        assert r.n_tokens == len(own) and r.score == (pytest.approx(np.mean(differences)) if own else None)
