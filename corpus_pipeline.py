@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before has kept and returns those it
 keeps, with the same columns; the last one returns token ids. What a stage returns
 is written to the shared working folder and read again, so that a lost executor
-costs no more than a part of one stage.
+costs no more than a part of one stage. The ids that a stage leaves out are counted
+first; as long as they are few, the texts stay where they are.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowfuse.core import join_small
 from rowfuse.llm.bpe import encode_documents
 from rowfuse.llm.decontaminate import find_leaks
 from rowfuse.llm.quality import classify
@@ -22,7 +24,7 @@ from rowfuse.llm.tables import keep, read_table
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out the documents that the quality classifier rejects."""
     scores = classify(docs, read_table(spark, tables_dir, "labels"))
-    return docs.join(scores.where("predicted = 0").select("doc_id"), "doc_id", "left_anti")
+    return join_small(docs, keep(scores.where("predicted = 0").select("doc_id"), "rejected"), "doc_id", "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,10 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     text = F.xxhash64("text")
     keyed = docs.withColumn("_key", F.coalesce("doc_id", F.shiftrightunsigned(text, 2) + (1 << 62)))
     groups = keep(near_duplicates(keyed, "_key").select(F.col("doc_id").alias("_key"), "component_id"), "near-duplicates")
-    kept = keyed.join(groups.where("_key <> component_id").select("_key"), "_key", "left_anti")
+    kept = join_small(keyed, groups.where("_key <> component_id").select("_key"), "_key", "left_anti")
     repeated = keep(groups.groupBy("_key").count().where("count > 1").select("_key"), "repeated-ids")
-    once = kept.join(repeated, "_key", "left_semi").withColumn("_text", text).dropDuplicates(["_key", "_text"])
-    return kept.join(repeated, "_key", "left_anti").select(docs.columns).unionAll(once.select(docs.columns))
+    once = join_small(kept, repeated, "_key", "left_semi").withColumn("_text", text).dropDuplicates(["_key", "_text"])
+    return join_small(kept, repeated, "_key", "left_anti").select(docs.columns).unionAll(once.select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
