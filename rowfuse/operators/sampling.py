@@ -37,7 +37,8 @@ def resample_to_size(
         F.col("id").alias("draw"),
         F.pmod(seeded_hash(seed, "resample", F.col("id")), F.lit(m)).alias("_pos"),
     )
-    return join_small(draws, ranked, "_pos").select("draw", *right.columns)
+    # The draws hold two numbers a row, so it is they that may be broadcast, never whole rows.
+    return join_small(ranked, draws, "_pos").select("draw", *right.columns)
 
 
 def sample_one_per_group(df: DataFrame, key: str, seed: int = 42) -> DataFrame:
