@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..core import checkpoint, qcol, scratch_path, seeded_hash, with_ordinal, work_dir
+from ..core import checkpoint, qcol, scratch_path, with_ordinal, work_dir
 from ..operators.association import align, positional_mean
 from ..operators.cleaning import drop_nonfinite_rows
 from ..operators.embedding import (
@@ -36,7 +36,7 @@ from ..operators.features import DummyEncoding, Standardizer, fit_standardizer
 from ..operators.matching import greedy_match
 from ..operators.metrics import auc_by_group, classification_report, confusion_counts
 from ..operators.models import CANDIDATES, best_candidate, cross_validate, ensemble_score
-from ..operators.moments import moments, moments_of
+from ..operators.moments import moments_of
 from ..operators.sampling import kfold_assign, resample_to_size
 from ..operators.stats import l1_logistic, ols_from_moments, ols_table
 from ..sources.tables import read_table, table_path
