@@ -77,6 +77,34 @@ def test_matches_sequential_loop_with_copies(spark, seed):
     assert [d for *_, d in got] == pytest.approx([d for *_, d in want])
 
 
+def test_short_lists_need_few_waves(spark):
+    """Every wave serves half of the free right rows, even where lists are used up early."""
+    rng = np.random.default_rng(8)
+    left, right = rng.normal(size=(2, 48, 4)).astype(np.float32)
+    res = greedy_match(frame(spark, left), frame(spark, right, start=10_000), order_cols=["ordinal"], dim=4,
+                       candidates=2, whole_pairs=0)
+    assert sorted((r["left_vec_id"], r["matched_index"]) for r in res.matches.collect()) == [
+        (i, j) for i, j, _ in brute_greedy(left, right)]
+    assert res.waves <= 7
+
+
+@pytest.mark.parametrize("scale", [1e-15, 1.0, 1e18])
+def test_nearest_rows_are_exact_at_any_scale(scale):
+    from rowfuse.operators.nearest import nearest
+
+    rng = np.random.default_rng(4)
+    a, b = rng.normal(size=(600, 5)) * scale, rng.normal(size=(4500, 5)) * scale
+    b[100:400] = b[7]  # copies tie
+    holder, place = rng.integers(0, 900, len(b)), np.arange(len(a))
+    for free in (np.ones((len(a), len(b)), bool), holder > place[:, None]):
+        counts, at, dist = nearest(a, b, 6, *(() if free.all() else (holder, place)))
+        assert (counts == 6).all()
+        for i in range(0, len(a), 23):
+            want = np.where(free[i], np.sqrt(((b - a[i]) ** 2).sum(1)), np.inf)
+            assert at[6 * i : 6 * i + 6].tolist() == np.lexsort((np.arange(len(b)), want))[:6].tolist()
+            assert dist[6 * i : 6 * i + 6] == pytest.approx(np.sort(want)[:6])
+
+
 @pytest.mark.parametrize("blocks,pairs", [(3, 0), (3, 80), (3, 10**6), (300, 0), (300, 10**6)])
 def test_blocks_match_within_their_block(spark, blocks, pairs):
     """In waves, some blocks whole, all whole; and with more blocks than take part in one wave."""
