@@ -121,6 +121,16 @@ def test_blocks_match_within_their_block(spark, blocks, pairs):
     assert got == want
 
 
+def test_continuation_in_waves_starts_after_the_rows_served(spark):
+    rng = np.random.default_rng(6)
+    left, right = rng.normal(size=(72, 2)).astype(np.float32), rng.normal(size=(80, 2)).astype(np.float32)
+    want = [(i, j) for i, j, _ in brute_greedy(left, right)]
+    used = spark.createDataFrame([(10_000 + j,) for _, j in want[:66]], "right_id long")
+    rest = greedy_match(frame(spark, left), frame(spark, right, start=10_000), order_cols=["ordinal"], dim=2,
+                        exclude=used, skip_left=66, wave_rows=4, whole_pairs=0)
+    assert sorted((r["left_vec_id"], r["matched_index"]) for r in rest.matches.collect()) == want[66:]
+
+
 def test_continuation_equals_one_run(spark):
     rng = np.random.default_rng(9)
     left = rng.integers(-3, 4, size=(20, 2)).astype(float)
