@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowfuse.operators.matching import greedy_match
+from rowfuse.operators.nearest import nearest
 
 
 def brute_greedy(left, right, left_blocks=None, right_blocks=None):
@@ -208,3 +209,20 @@ def test_preference_rank_without_matches(spark):
     res = greedy_match(lf, rf, order_cols=["ordinal"], dim=2)
     got = preference_rank(res.matches, lf, rf, order_cols=["ordinal"], dim=2)
     assert got.columns == QUALITY_COLUMNS and got.count() == 0
+
+
+def test_long_lists_equal_brute_force_and_measure_few_pairs(monkeypatch):
+    import rowfuse.operators.nearest as module
+
+    rng = np.random.default_rng(3)
+    a, b = rng.normal(size=(40, 8)), np.repeat(rng.normal(size=(10_000, 8)), 2, axis=0)
+    holder, place, k, pairs = rng.integers(0, 80, len(b)), np.arange(40), 500, []
+    measured = module.measured
+    monkeypatch.setattr(module, "measured", lambda *args: pairs.append(len(args[2])) or measured(*args))
+    counts, found, _ = nearest(a, b, k, holder, place)
+    for i, row in enumerate(np.split(found, np.cumsum(counts)[:-1])):
+        distance = np.sqrt(((b - a[i]) ** 2).sum(axis=1))
+        distance[holder <= i] = np.inf
+        assert row.tolist() == np.argsort(distance, kind="stable")[:k].tolist()
+    assert sum(pairs) < 2 * k * len(a)
+    assert len(nearest(np.empty((0, 0)), b, k)[0]) == 0
