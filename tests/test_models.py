@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowfuse.operators.embedding import reconstruction_report, train_row_encoder
 from rowfuse.operators.metrics import auc_by_group
-from rowfuse.operators.models import CANDIDATES, cross_validate, elastic_net_search
+from rowfuse.operators.models import CANDIDATES, _enet_path, cross_validate, elastic_net_search
 from rowfuse.operators.sampling import kfold_assign
 from rowfuse.operators.stats import probit
 
@@ -83,7 +83,7 @@ def test_probit_recovers_coefficients(spark):
 def test_encoder_held_out_loss_falls(spark):
     rng = np.random.default_rng(4)
     latent = rng.normal(size=(500, 2))
-    x = latent @ rng.normal(size=(2, 6)) + 0.05 * rng.normal(size=(500, 6))
+    x = latent @ rng.normal(size=(2, 6)) + 0.3 * rng.normal(size=(500, 6))
     cols = [f"f{i}" for i in range(6)]
     df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)],
                                "rid long, " + ", ".join(f"{c} double" for c in cols))
@@ -96,3 +96,13 @@ def test_encoder_held_out_loss_falls(spark):
     assert held_out < 0.5
     vec = tr.encoder.encode(df, ["rid"]).first()["encoded_vector"]
     assert len(vec) == 40
+
+
+def test_elastic_net_ends_soon_on_correlated_columns():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(500, 1)) + 0.3 * rng.normal(size=(500, 6))
+    y = x @ np.arange(1.0, 7.0) + rng.normal(size=500)
+    x, y = x - x.mean(axis=0), y - y.mean()
+    w = _enet_path(x.T @ x, x.T @ y, 500, [1e-6], np.array([0.5]), sweeps=50)[0, 0]
+    slope = x.T @ (y - x @ w) / 500 - 0.5e-6 * w
+    assert np.abs(slope - 0.5e-6 * np.sign(w)).max() < 1e-9
