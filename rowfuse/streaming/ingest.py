@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..core import scratch_path
+from ..core import ceil_div, scratch_path
 from ..sources.tables import normalize_nan
 
 KEY = "_row_key"
 BATCH = "_batch"
+# Rows that one task compares and writes; a task holds them in memory.
+ROWS_PER_TASK = 250_000
 
 
 def content_key(df: DataFrame) -> DataFrame:
@@ -71,7 +73,9 @@ def write_batch_partition(rows: DataFrame, table: str, batch_id: int) -> None:
 def _dedupe_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = content_key(normalize_nan(batch)).dropDuplicates([KEY])
+        # Dealt out by key first, so that no task holds more rows when batches are larger.
+        tasks = max(spark.sparkContext.defaultParallelism, ceil_div(batch.count(), ROWS_PER_TASK))
+        rows = content_key(normalize_nan(batch)).repartition(tasks, KEY).dropDuplicates([KEY])
         if path_exists(spark, table):
             earlier = spark.read.parquet(table).filter(F.col(BATCH) < F.lit(batch_id)).select(KEY)
             rows = rows.join(earlier, KEY, "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowfuse.sources.schemas import LOSS_TRACE, SPEND_PANEL
 from rowfuse.sources.tables import SchemaMismatch, read_csv, read_declared, read_table, scan_csv, write_csv
+from rowfuse.streaming import ingest
 from rowfuse.streaming.ingest import ingest_stream
 from rowfuse.streaming.loss_monitor import MonitorTables, monitor_stream
 from rowfuse.streaming.risk_scores import save_model, score_stream
@@ -91,6 +92,15 @@ def test_ingest_restart_gives_the_same_table(spark, sf001):
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
 
 
+def test_large_batches_are_dealt_to_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 100)
+    src = _landing(spark, read_table(spark, sf001, "spend_panel"), 1)
+    table = os.path.join(tempfile.mkdtemp(prefix="state-"), "table")
+    ingest_stream(spark, src, SPEND_PANEL, table)
+    files = spark.read.parquet(table).groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] < 200
+
+
 def test_monitor_restart_matches_batch_result(spark, sf001):
     log = read_table(spark, sf001, "loss_trace")
     src = _landing(spark, log, 2)
