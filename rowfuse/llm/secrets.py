@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..core import scratch_path
+from ..core import join_small, scratch_path
 from .tables import keep, read_table
 
 # The ledger's two tables: which rules have seen a blob, and what they found.
 SEEN_SCHEMA = "blob string, rule string"
 FOUND_SCHEMA = "blob string, rule string, start bigint, end bigint"
+# Up to so many blobs with findings go to the texts; beyond that both are sorted.
+FEW_BLOBS = 500_000
 
 
 @dataclass(frozen=True)
@@ -145,7 +147,7 @@ def scan_history(history: DataFrame, ledger: str, text_col: str = "text",
     none = F.array().cast(found.schema["_found_spans"].dataType)
     # With the address in a column of its own, a text that isn't asked for stays out of the join.
     addressed = history.withColumn("_blob", blob_address(F.col(text_col)))
-    return addressed.join(found, F.col("_blob") == F.col("_found_blob"), "left").select(
+    return join_small(addressed, found, F.col("_blob") == F.col("_found_blob"), "left", FEW_BLOBS).select(
         *[c for c in history.columns if c != out], F.coalesce("_found_spans", none).alias(out))
 
 

@@ -143,6 +143,16 @@ def test_secret_spans_and_ledger(spark):
     assert not any(slow_spans(r.text) for r in clean) and clean[4].text == "Two Words"
 
 
+def test_few_findings_go_to_the_texts(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        secrets.scan_history(documents(spark, [*ODD, *SECRETS]), secrets.new_ledger(spark)).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_encoding_and_decoding_match_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.WORD_VOCABULARY)
     known = Tokenizer.from_file(path)
