@@ -211,6 +211,21 @@ def test_preference_rank_without_matches(spark):
     assert got.columns == QUALITY_COLUMNS and got.count() == 0
 
 
+def test_wanted_rows_cost_no_further_comparisons(monkeypatch):
+    """All left rows want the same right rows first, as when both sides lie far apart."""
+    import rowfuse.operators.nearest as module
+
+    rng = np.random.default_rng(12)
+    left, right = rng.normal(size=(200, 4)) + 90.0, np.repeat(rng.normal(size=(120, 4)), 2, axis=0)
+    measured, distances = [], module.distances
+    monkeypatch.setattr(module, "distances", lambda a, b: measured.append(len(a)) or distances(a, b))
+    picks, lengths = module.serve_in_order(left, right, batch=64)
+    want = brute_greedy(left, right)
+    assert picks.tolist() == [j for _, j, _ in want]
+    assert lengths == pytest.approx([d for *_, d in want])
+    assert sum(measured) < 30 * len(left)
+
+
 def test_long_lists_equal_brute_force_and_measure_few_pairs(monkeypatch):
     import rowfuse.operators.nearest as module
 
